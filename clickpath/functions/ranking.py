@@ -15,7 +15,7 @@ first r tiles hold one row more, and sizes differ by at most one.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from clickpath.functions.sequence import bucketed_row_number
@@ -24,26 +24,8 @@ SAMPLE_ROWS = 20_000
 RANGES = 256
 
 
-def _python_key(values):
-    # Spark orders NULL first inside structs; mirror that for the driver-side sort.
-    return tuple((0, 0) if v is None else (1, v) for v in values)
-
-
-def range_boundaries(sample_rows: list, ranges: int) -> list:
-    ordered = sorted(sample_rows, key=_python_key)
-    if len(ordered) < 2 or ranges < 2:
-        return []
-    picks = sorted({min(len(ordered) - 1, (len(ordered) * j) // ranges) for j in range(1, ranges)})
-    bounds, seen = [], set()
-    for p in picks:
-        key = tuple(ordered[p])
-        if key not in seen:
-            seen.add(key)
-            bounds.append(key)
-    return bounds
-
-
 def tile_of(position0: Column, total: Column, tiles: int) -> Column:
+    """Tile (1-based) of a 0-based position among `total` rows, as `ntile(tiles)` numbers them."""
     q = F.floor(total / F.lit(tiles)).cast("long")
     r = (total % F.lit(tiles)).cast("long")
     big = r * (q + 1)
@@ -52,6 +34,25 @@ def tile_of(position0: Column, total: Column, tiles: int) -> Column:
     return F.when(position0 < big, first_part).otherwise(second_part).cast("long")
 
 
+def range_bounds(df: DataFrame, key: Column, sample_rows: int = SAMPLE_ROWS, ranges: int = RANGES,
+                 seed: int = 17) -> Column:
+    """Sorted array of up to `ranges - 1` sampled sort keys, as a scalar subquery.
+
+    About `sample_rows` rows are sampled (the fraction comes from the row
+    count, itself a scalar subquery); the sample is numbered in one small
+    window and every (size/ranges)-th key is kept. Everything stays inside
+    the plan: no driver round trip and no literal boundaries.
+    """
+    total = df.agg(F.count(F.lit(1)).alias("n")).scalar()
+    sample = df.where(F.rand(seed) * total < F.lit(sample_rows)).select(key.alias("k"))
+    # A single-partition window over a bounded sample (about `sample_rows` rows).
+    numbered = sample.select("k", F.row_number().over(Window.orderBy("k")).alias("i"),
+                             F.count(F.lit(1)).over(Window.partitionBy()).alias("m"))
+    step_changes = (F.floor((F.col("i") - 1) * ranges / F.col("m")) < F.floor(F.col("i") * ranges / F.col("m")))
+    picked = numbered.where(step_changes & (F.col("i") < F.col("m")))
+    return picked.agg(F.array_sort(F.collect_set("k")).alias("bounds")).scalar()
+
+
 def exact_ntiles(df: DataFrame, specs: dict, tiles: int = 5, sample_rows: int = SAMPLE_ROWS,
                  ranges: int = RANGES, seed: int = 17) -> DataFrame:
     """Add one tile column per entry of `specs`.
@@ -61,29 +62,14 @@ def exact_ntiles(df: DataFrame, specs: dict, tiles: int = 5, sample_rows: int =
     negated. `df` should be materialized by the caller, since it is read for
     a count, a bounded sample and the ranking itself.
     """
-    total_rows = df.count()
-    key_cols = sorted({name for spec in specs.values() for name, _ in spec})
-    fraction = 1.0 if total_rows <= sample_rows else sample_rows / float(total_rows)
-    sample = [r.asDict() for r in df.select(*key_cols).sample(False, fraction, seed).collect()] \
-        if total_rows else []
-    types = dict((f.name, f.dataType) for f in df.schema.fields)
     out = df
     for out_col, spec in specs.items():
-        fields = []
-        for i, (name, ascending) in enumerate(spec):
-            value = F.col(name) if ascending else -F.col(name)
-            fields.append((f"k{i}", value, name, ascending))
-        key = F.struct(*[v.alias(f) for f, v, _, _ in fields])
-        rows = [[(row[name] if asc else (None if row[name] is None else -row[name]))
-                 for _, _, name, asc in fields] for row in sample]
-        bounds = range_boundaries(rows, ranges)
-        if bounds:
-            literal = F.array(*[F.struct(*[F.lit(v).cast(types[name]).alias(f)
-                                           for v, (f, _, name, _) in zip(b, fields)]) for b in bounds])
-            bucket = F.size(F.filter(literal, lambda b: b < key))
-        else:
-            bucket = F.lit(0)
-        order = [v.asc_nulls_first() for _, v, _, _ in fields]
+        values = [(F.col(name) if ascending else -F.col(name)) for name, ascending in spec]
+        key = F.struct(*[v.alias(f"k{i}") for i, v in enumerate(values)])
+        bounds = range_bounds(df, key, sample_rows, ranges, seed)
+        # Number of boundaries below the key: its position once inserted in the sorted boundaries.
+        bucket = F.array_position(F.sort_array(F.array_append(bounds, key)), key) - 1
+        order = [v.asc_nulls_first() for v in values]
         ranked = bucketed_row_number(out, [], bucket, order, out="_tile_rn", total="_tile_n")
         out = ranked.withColumn(out_col, tile_of(F.col("_tile_rn") - 1, F.col("_tile_n"), tiles)) \
             .drop("_tile_rn", "_tile_n")

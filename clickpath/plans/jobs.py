@@ -372,8 +372,8 @@ def quarantine_bad_events(spark: SparkSession, data_dir: str, root: str | None =
 
 
 def incremental_event_merge(spark: SparkSession, data_dir: str, root: str | None = None,
-                            days_per_batch: int | None = 31) -> DataFrame:
-    """Merge the export into a deduplicated stored table, a month of export days per commit."""
+                            days_per_batch: int | None = None) -> DataFrame:
+    """Merge the export into a deduplicated stored table; by default all pending days in one commit."""
     raw = Pipeline(spark, data_dir).raw
     merge = ingest.EventMerge(spark, root or f"{output_root(spark, 'events_merged')}/{store.new_run_id()}")
     merge.merge_by_day(raw, days_per_batch)
