@@ -598,3 +598,17 @@ ORACLE_SQL = {
     "quarantine_bad_events": QUARANTINE_BAD_EVENTS_SQL,
     "incremental_event_merge": INCREMENTAL_EVENT_MERGE_SQL,
 }
+
+# The streaming jobs end, after the whole export has been read, equal to their batch counterparts.
+STREAM_DEDUP_EVENTS_SQL = """
+SELECT event_id, event_date, event_timestamp, event_name, user_pseudo_id FROM web_events
+QUALIFY row_number() OVER (PARTITION BY event_id ORDER BY event_id) = 1"""
+
+ORACLE_SQL.update({
+    "stream_sessions": SUMMARIZE_SESSIONS_SQL,
+    "stream_daily_revenue": DAILY_REVENUE_SQL,
+    "stream_dedup_events": STREAM_DEDUP_EVENTS_SQL,
+    "stream_funnel_summary": FUNNEL_SUMMARY_SQL,
+    "stream_revenue_alerts": ANOMALOUS_DAYS_SQL,
+    "stream_identity_map": STITCH_IDENTITIES_SQL,
+})
