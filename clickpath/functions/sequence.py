@@ -126,7 +126,10 @@ def bucketed_row_number(df: DataFrame, keys: list[str], bucket: Column, order: l
     keyed = keyed.withColumn("_rn_b", bucket)
     w = Window.partitionBy(*gk, "_rn_b").orderBy(*order)
     ranked = keyed.withColumn("_rn_in", F.row_number().over(w))
-    sizes = ranked.groupBy(*gk, "_rn_b").agg(F.count(F.lit(1)).alias("_rn_n"))
+    # Sizes are read off the numbered rows (the largest number per bucket), so
+    # both branches share the shuffle below the window instead of
+    # recomputing the input.
+    sizes = ranked.groupBy(*gk, "_rn_b").agg(F.max("_rn_in").cast("long").alias("_rn_n"))
     wb = Window.partitionBy(*gk).orderBy("_rn_b")
     cols = [*gk, "_rn_b",
             F.coalesce(F.sum("_rn_n").over(wb.rowsBetween(_UNBOUNDED, -1)), F.lit(0)).alias("_rn_off")]

@@ -7,8 +7,8 @@ purchasing sessions. RFM scores are exact quintiles (5 best) computed without
 a single-partition sort. A device is a churn risk when its current absence
 exceeds its mean purchase gap by more than two deviations.
 
-`compat=True` reproduces the figures of the original warehouse model, where a
-device's sessions were joined to its purchasing sessions on the device alone:
+`compat=True` reproduces the figures of reports that join a device's
+sessions to its purchasing sessions on the device alone, for reconciliation:
 purchases and revenue come out multiplied by the number P of purchasing
 sessions and the deviation is taken over S copies of each gap. The closed form
 below gives the same numbers without materialising the fan-out.

@@ -53,7 +53,13 @@ class Pipeline:
 
     @property
     def sessions(self) -> DataFrame:
-        return self._get("sessions", lambda: sessions.summarize_sessions(self.sessionized))
+        """The session table, computed once per job.
+
+        Sessionization is the most expensive step (a full shuffle of the
+        events) and most jobs read its result along several branches, so it
+        is materialized rather than recomputed per branch.
+        """
+        return self._get("sessions", lambda: materialize(sessions.summarize_sessions(self.sessionized)))
 
     @property
     def items(self) -> DataFrame:
