@@ -58,8 +58,10 @@ def journey_touchpoints(staged: DataFrame, sessions: DataFrame) -> DataFrame:
     The range join (same device, session start <= purchase time) is done in
     two equi-joins so that a device with a huge number of sessions is spread
     over many tasks: conversions are first paired with the days on which their
-    device started sessions (at most one row per device and day), then joined
-    to the sessions on (device, day). Ranking per transaction is bucketed by
+    device was active (at most one row per device and day, a partial aggregate
+    straight from the events, so the session table is not read twice), then
+    joined to the sessions on (device, session-start day); days without a
+    session start simply find no partner. Ranking per transaction is bucketed by
     session-start day, because a shared placeholder transaction id can gather
     a large share of all pairs.
     """
@@ -74,7 +76,8 @@ def journey_touchpoints(staged: DataFrame, sessions: DataFrame) -> DataFrame:
                               F.coalesce("start_source", F.lit(UNTAGGED_CHANNEL)).alias("channel"),
                               micros("session_start_time").alias("_start_us"))
                       .withColumn("_day", time_bucket("_start_us", DAY_MICROS)))
-    device_days = touch_sessions.select("anonymous_id", "_day").distinct()
+    device_days = (staged.where(F.col("anonymous_id").isNotNull())
+                   .select("anonymous_id", time_bucket("event_timestamp", DAY_MICROS).alias("_day")).distinct())
     conversion_days = (conversions.join(device_days, on="anonymous_id", how="inner")
                        .where(F.col("_day") <= time_bucket("_conv_us", DAY_MICROS)))
     pairs = (conversion_days.join(touch_sessions, on=["anonymous_id", "_day"], how="inner")

@@ -24,10 +24,11 @@ DEFAULT_AS_OF = "2025-01-01 00:00:00"
 class Pipeline:
     """Shared intermediate relations of one job, built lazily from the raw export."""
 
-    def __init__(self, spark: SparkSession, data_dir: str):
+    def __init__(self, spark: SparkSession, data_dir: str, materialize_sessions: bool = False):
         use_utc(spark)
         self.spark = spark
         self.data_dir = data_dir
+        self.materialize_sessions = materialize_sessions
         self._cache: dict[str, DataFrame] = {}
 
     def _get(self, name, build):
@@ -53,13 +54,17 @@ class Pipeline:
 
     @property
     def sessions(self) -> DataFrame:
-        """The session table, computed once per job.
+        """The session table.
 
         Sessionization is the most expensive step (a full shuffle of the
-        events) and most jobs read its result along several branches, so it
-        is materialized rather than recomputed per branch.
+        events). A job that reads the table along many branches, such as the
+        rebuild of all marts, materializes it once; single jobs let Spark plan
+        it inline, which measured faster where the table is small.
         """
-        return self._get("sessions", lambda: materialize(sessions.summarize_sessions(self.sessionized)))
+        def build():
+            table = sessions.summarize_sessions(self.sessionized)
+            return materialize(table) if self.materialize_sessions else table
+        return self._get("sessions", build)
 
     @property
     def items(self) -> DataFrame:
@@ -391,7 +396,7 @@ def incremental_event_merge(spark: SparkSession, data_dir: str, root: str | None
 def build_marts(spark: SparkSession, data_dir: str, as_of=DEFAULT_AS_OF, root: str | None = None) -> DataFrame:
     """Rebuild and store the seven marts; one row per mart with the row count read back from storage."""
     root = root or output_root(spark, "marts")
-    written = store.publish_tables(Pipeline(spark, data_dir).marts(as_of), root)
+    written = store.publish_tables(Pipeline(spark, data_dir, materialize_sessions=True).marts(as_of), root)
     counts = [(name, spark.read.parquet(path).count()) for name, path in written.items()]
     return spark.createDataFrame(counts, "mart string, row_count long")
 
@@ -399,7 +404,7 @@ def build_marts(spark: SparkSession, data_dir: str, as_of=DEFAULT_AS_OF, root: s
 def test_marts(spark: SparkSession, data_dir: str, as_of=DEFAULT_AS_OF, root: str | None = None) -> DataFrame:
     """Build the marts, then run the declared checks on the stored marts."""
     root = root or output_root(spark, "marts")
-    written = store.publish_tables(Pipeline(spark, data_dir).marts(as_of), root)
+    written = store.publish_tables(Pipeline(spark, data_dir, materialize_sessions=True).marts(as_of), root)
     stored = {name: spark.read.parquet(path) for name, path in written.items()}
     return quality.run_checks(spark, stored, src.read_checks(spark, data_dir))
 

@@ -58,7 +58,12 @@ def materialize(df: DataFrame) -> DataFrame:
     if folder:
         if not spark.sparkContext.getCheckpointDir():
             spark.sparkContext.setCheckpointDir(folder)
-        return df.checkpoint(eager=True)
+        # Writing a checkpoint runs the plan again unless it is cached, so the
+        # result is cached for the duration of the write only.
+        cached = df.persist(StorageLevel.MEMORY_AND_DISK)
+        written = cached.checkpoint(eager=True)
+        cached.unpersist()
+        return written
     persisted = df.persist(StorageLevel.MEMORY_AND_DISK)
     persisted.count()
     return persisted
