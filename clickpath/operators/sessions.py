@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from clickpath.functions.columns import HOUR_MICROS, MINUTE_MICROS, exact_sum
+from clickpath.functions.columns import HOUR_MICROS, MINUTE_MICROS, exact_sum, whole_minutes
 from clickpath.functions.sequence import gap_session_index
 
 SESSION_COLUMNS = [
@@ -67,3 +67,22 @@ def summarize_sessions(assigned: DataFrame) -> DataFrame:
 def sessions_from_staged(staged: DataFrame, gap_minutes: int = 30) -> DataFrame:
     """Session table (published columns plus `session_index`) straight from staged events."""
     return summarize_sessions(sessionize(staged, gap_minutes))
+
+
+def session_engagement(session_table: DataFrame) -> DataFrame:
+    """Engagement per device category: sessions, events per session, duration, bounces and converting sessions.
+
+    Sessions of identified devices only (the unidentified-device group is not a
+    real visit). Duration is whole minutes from first to last event; a bounce is
+    a session with at most one named event. One partial aggregation.
+    """
+    visits = session_table.where(F.col("anonymous_id").isNotNull())
+    minutes = whole_minutes(F.unix_micros("session_start_time"), F.unix_micros("session_end_time"))
+    return visits.groupBy("primary_device").agg(
+        F.count(F.lit(1)).alias("sessions"),
+        F.avg("events_in_session").alias("avg_events_per_session"),
+        F.avg(minutes).alias("avg_duration_minutes"),
+        F.avg((F.col("events_in_session") <= 1).cast("double")).alias("bounce_rate"),
+        F.count_if(F.col("total_purchases") > 0).cast("long").alias("converting_sessions"),
+        F.avg((F.col("total_purchases") > 0).cast("double")).alias("conversion_rate"),
+    )

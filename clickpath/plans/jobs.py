@@ -141,6 +141,11 @@ def summarize_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
     return Pipeline(spark, data_dir).sessions.select(*sessions.SESSION_COLUMNS)
 
 
+def session_engagement_by_device(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Sessions, events per session, duration, bounce and conversion rates per device category."""
+    return sessions.session_engagement(Pipeline(spark, data_dir).sessions)
+
+
 # ---------------------------------------------------------------- attribution
 
 def purchase_touch_attribution(spark: SparkSession, data_dir: str) -> DataFrame:

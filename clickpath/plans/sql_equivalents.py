@@ -599,6 +599,16 @@ ORACLE_SQL = {
     "incremental_event_merge": INCREMENTAL_EVENT_MERGE_SQL,
 }
 
+SESSION_ENGAGEMENT_BY_DEVICE_SQL = _with(*SESSION_BASE) + """
+SELECT primary_device, count(*) AS sessions, avg(events_in_session) AS avg_events_per_session,
+       avg((epoch_us(session_end_time) - epoch_us(session_start_time)) // 60000000) AS avg_duration_minutes,
+       avg(CASE WHEN events_in_session <= 1 THEN 1.0 ELSE 0.0 END)::DOUBLE AS bounce_rate,
+       count(*) FILTER (WHERE total_purchases > 0) AS converting_sessions,
+       avg(CASE WHEN total_purchases > 0 THEN 1.0 ELSE 0.0 END)::DOUBLE AS conversion_rate
+FROM sessions WHERE anonymous_id IS NOT NULL GROUP BY primary_device"""
+
+ORACLE_SQL["session_engagement_by_device"] = SESSION_ENGAGEMENT_BY_DEVICE_SQL
+
 # The streaming jobs end, after the whole export has been read, equal to their batch counterparts.
 STREAM_DEDUP_EVENTS_SQL = """
 SELECT event_id, event_date, event_timestamp, event_name, user_pseudo_id FROM web_events
