@@ -13,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from clickpath.functions.columns import MONEY_TYPE
+from clickpath.functions.columns import DAY_MICROS, MONEY_TYPE, time_bucket
 from clickpath.operators.staging import purchase_events
 
 BAND_COLUMNS = ["purchase_date", "daily_revenue", "daily_orders", "rolling_14d_avg_revenue",
@@ -37,20 +37,33 @@ def daily_revenue(staged: DataFrame) -> DataFrame:
     return _daily(purchases, ["purchase_date"])
 
 
-def daily_channel_revenue(sessionized: DataFrame, sessions: DataFrame) -> DataFrame:
-    """Daily revenue and orders per entry channel of the session each purchase belongs to."""
-    purchases = (purchase_events(sessionized)
-                 .select("anonymous_id", "session_index", "transaction_id", "purchase_revenue",
-                         F.to_date("event_time").alias("purchase_date")))
-    channels = sessions.select("anonymous_id", "session_index",
-                               F.coalesce("start_source", F.lit("direct")).alias("channel"))
-    located = purchases.alias("p").join(
-        channels.alias("s"),
-        F.col("p.anonymous_id").eqNullSafe(F.col("s.anonymous_id"))
-        & F.col("p.session_index").eqNullSafe(F.col("s.session_index")), "left")
-    located = located.select("purchase_date", F.coalesce("channel", F.lit("direct")).alias("channel"),
-                             "transaction_id", "purchase_revenue")
-    return _daily(located, ["purchase_date", "channel"])
+def daily_channel_revenue(staged: DataFrame, sessions: DataFrame) -> DataFrame:
+    """Daily revenue and orders per entry channel of the session each purchase belongs to.
+
+    A device's sessions are disjoint time intervals, so a purchase belongs to
+    the session whose [start, end] contains it. That range join is done as an
+    equi-join on (device, day), each session listed under the days it spans,
+    so the job sessionizes once and a device with many sessions spreads over
+    many tasks. Purchases of the unidentified device take the entry source of
+    that device's single session group.
+    """
+    purchases = (purchase_events(staged)
+                 .select("anonymous_id", "transaction_id", "purchase_revenue",
+                         F.to_date("event_time").alias("purchase_date"),
+                         F.col("event_timestamp").alias("_t"),
+                         time_bucket("event_timestamp", DAY_MICROS).alias("_day")))
+    spans = (sessions.where(F.col("anonymous_id").isNotNull())
+             .select("anonymous_id", F.coalesce("start_source", F.lit("direct")).alias("channel"),
+                     F.unix_micros("session_start_time").alias("_s"), F.unix_micros("session_end_time").alias("_e"))
+             .withColumn("_day", F.explode(F.sequence(time_bucket("_s", DAY_MICROS), time_bucket("_e", DAY_MICROS)))))
+    identified = (purchases.where(F.col("anonymous_id").isNotNull())
+                  .join(spans, on=["anonymous_id", "_day"], how="inner")
+                  .where((F.col("_s") <= F.col("_t")) & (F.col("_t") <= F.col("_e"))))
+    unidentified_source = sessions.where(F.col("anonymous_id").isNull()).agg(F.max("start_source")).scalar()
+    unidentified = (purchases.where(F.col("anonymous_id").isNull())
+                    .withColumn("channel", F.coalesce(unidentified_source, F.lit("direct"))))
+    cols = ["purchase_date", "channel", "transaction_id", "purchase_revenue"]
+    return _daily(identified.select(*cols).unionByName(unidentified.select(*cols)), ["purchase_date", "channel"])
 
 
 def revenue_bands(daily: DataFrame, window_rows: int = 15, sigmas: float = 2.0) -> DataFrame:

@@ -358,7 +358,7 @@ def anomalous_days(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def daily_channel_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
     p = Pipeline(spark, data_dir)
-    return anomalies.daily_channel_revenue(p.sessionized, p.sessions)
+    return anomalies.daily_channel_revenue(p.staged, p.sessions)
 
 
 # ---------------------------------------------------------------- data quality
