@@ -1,5 +1,7 @@
 """Plan shape: no Python evaluation, no Cartesian products, no whole-table windows over events or journeys."""
 
+import re
+
 import pytest
 
 from clickpath.plans import jobs
@@ -38,7 +40,7 @@ def test_no_python_cartesian_or_single_partition(spark, small_dir, name):
     for node in FORBIDDEN:
         assert node not in plan, f"{name} plans {node}"
     for parent in _single_partition_parents(plan):
-        assert "Aggregate(keys=[]" in parent, f"{name} runs {parent[:80]} in one partition"
+        assert re.search(r"Aggregate\(keys?=\[\]", parent), f"{name} runs {parent[:80]} in one partition"
 
 
 def test_scan_prunes_columns_and_pushes_filters(spark, small_dir):
