@@ -86,8 +86,8 @@ DAILY_SCHEMA = T.StructType([T.StructField("purchase_date", T.DateType()),
                              T.StructField("daily_orders", T.LongType())])
 
 
-def _daily_updates(spark: SparkSession, data_dir: str) -> DataFrame:
-    purchases = staging.purchase_events(staging.stage_events(event_stream(spark, data_dir)))
+def _daily_updates(spark: SparkSession, data_dir: str, max_files_per_trigger: int | None = None) -> DataFrame:
+    purchases = staging.purchase_events(staging.stage_events(event_stream(spark, data_dir, max_files_per_trigger)))
     return (purchases.withWatermark("event_time", LATENESS)
             .groupBy(F.window("event_time", "1 day").alias("day"))
             .agg(F.sum(F.col("purchase_revenue").cast(MONEY_TYPE)).alias("rev"),
@@ -100,7 +100,8 @@ def _daily_rows(updates: DataFrame) -> DataFrame:
                           F.size("txns").cast("long").alias("daily_orders"))
 
 
-def _revenue_job(spark: SparkSession, data_dir: str, name: str, root, with_alerts: bool):
+def _revenue_job(spark: SparkSession, data_dir: str, name: str, root, with_alerts: bool,
+                 max_files_per_trigger: int | None = None):
     job = StreamJob(spark, name, root)
     daily = job.table("daily", DAILY_SCHEMA)
     alerts = job.table("alerts")
@@ -114,13 +115,16 @@ def _revenue_job(spark: SparkSession, data_dir: str, name: str, root, with_alert
         if with_alerts:
             alerts.write(anomalies.anomalous_days(anomalies.revenue_bands(daily.latest())), batch_id)
 
-    job.run(_daily_updates(spark, data_dir).writeStream.outputMode("update").foreachBatch(apply))
+    job.run(_daily_updates(spark, data_dir, max_files_per_trigger)
+            .writeStream.outputMode("update").foreachBatch(apply))
     return job, daily, alerts
 
 
-def stream_daily_revenue(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
+def stream_daily_revenue(spark: SparkSession, data_dir: str, root: str | None = None,
+                         max_files_per_trigger: int | None = None) -> DataFrame:
     """Running daily revenue and orders maintained from the event stream."""
-    _, daily, _ = _revenue_job(spark, data_dir, "daily_revenue", root, with_alerts=False)
+    _, daily, _ = _revenue_job(spark, data_dir, "daily_revenue", root, with_alerts=False,
+                               max_files_per_trigger=max_files_per_trigger)
     return daily.latest_or_empty()
 
 
@@ -166,11 +170,12 @@ MAP_SCHEMA = T.StructType([T.StructField("anonymous_id", T.StringType()),
                            T.StructField("stitched_user_id", T.StringType())])
 
 
-def stream_identity_map(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
+def stream_identity_map(spark: SparkSession, data_dir: str, root: str | None = None,
+                        max_files_per_trigger: int | None = None) -> DataFrame:
     """Device-to-login map kept current: a late, earlier sign-in replaces the entry."""
     job = StreamJob(spark, "identity_map", root)
     mapping = job.table("map", MAP_SCHEMA)
-    staged = staging.stage_events(event_stream(spark, data_dir))
+    staged = staging.stage_events(event_stream(spark, data_dir, max_files_per_trigger))
     updates = (staged.where(F.col("anonymous_id").isNotNull() & F.col("user_id").isNotNull())
                .groupBy("anonymous_id").agg(F.min(F.struct("event_time", "user_id")).alias("_first")))
 
