@@ -128,9 +128,11 @@ def stream_daily_revenue(spark: SparkSession, data_dir: str, root: str | None =
     return daily.latest_or_empty()
 
 
-def stream_revenue_alerts(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
+def stream_revenue_alerts(spark: SparkSession, data_dir: str, root: str | None = None,
+                          max_files_per_trigger: int | None = None) -> DataFrame:
     """Spike and drop alerts on daily revenue, each day's alert superseded as late rows arrive."""
-    _, daily, alerts = _revenue_job(spark, data_dir, "revenue_alerts", root, with_alerts=True)
+    _, daily, alerts = _revenue_job(spark, data_dir, "revenue_alerts", root, with_alerts=True,
+                                    max_files_per_trigger=max_files_per_trigger)
     latest = alerts.latest()
     if latest is None:
         return anomalies.anomalous_days(anomalies.revenue_bands(daily.latest_or_empty()))
@@ -146,11 +148,12 @@ DEPTH_SCHEMA = T.StructType([T.StructField("anonymous_id", T.StringType()),
                              T.StructField("purchase_time", T.TimestampType())])
 
 
-def stream_funnel_summary(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
+def stream_funnel_summary(spark: SparkSession, data_dir: str, root: str | None = None,
+                          max_files_per_trigger: int | None = None) -> DataFrame:
     """Live funnel: per tracker-session depth kept from the stream, summarised from the stored depth table."""
     job = StreamJob(spark, "funnel", root)
     depth = job.table("depth", DEPTH_SCHEMA)
-    staged = staging.stage_events(event_stream(spark, data_dir))
+    staged = staging.stage_events(event_stream(spark, data_dir, max_files_per_trigger))
     updates = funnels.depth_from_staged(staged)
 
     def apply(batch: DataFrame, batch_id: int) -> None:
@@ -191,11 +194,12 @@ def stream_identity_map(spark: SparkSession, data_dir: str, root: str | None = N
 
 # ---------------------------------------------------------------- dedup
 
-def stream_dedup_events(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
+def stream_dedup_events(spark: SparkSession, data_dir: str, root: str | None = None,
+                        max_files_per_trigger: int | None = None) -> DataFrame:
     """Each event id appended once to a clean Parquet table (copies are identical, so any copy will do)."""
     job = StreamJob(spark, "dedup", root)
     clean = f"{job.root}/clean"
-    deduped = (event_stream(spark, data_dir)
+    deduped = (event_stream(spark, data_dir, max_files_per_trigger)
                .withColumn("_event_time", F.timestamp_micros("event_timestamp"))
                .withWatermark("_event_time", LATENESS)
                .dropDuplicatesWithinWatermark(["event_id"])

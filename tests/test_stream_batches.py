@@ -39,3 +39,13 @@ def test_daily_revenue_and_identity_across_batches(spark, split_export, small_di
     assert _sorted(daily) == _sorted(jobs.daily_revenue(spark, small_dir))
     mapping = streams.stream_identity_map(spark, split_export, root=f"{scratch}/map", max_files_per_trigger=1)
     assert _sorted(mapping) == _sorted(jobs.stitch_identities(spark, small_dir))
+
+
+def test_funnel_alerts_and_dedup_across_batches(spark, split_export, small_dir, scratch):
+    funnel = streams.stream_funnel_summary(spark, split_export, root=f"{scratch}/funnel", max_files_per_trigger=1)
+    assert _sorted(funnel) == _sorted(jobs.funnel_summary(spark, small_dir))
+    alerts = streams.stream_revenue_alerts(spark, split_export, root=f"{scratch}/alerts", max_files_per_trigger=1)
+    assert _sorted(alerts) == _sorted(jobs.anomalous_days(spark, small_dir))
+    clean = streams.stream_dedup_events(spark, split_export, root=f"{scratch}/dedup", max_files_per_trigger=1)
+    assert clean.count() == clean.select("event_id").distinct().count() \
+        == jobs.read_event_shards(spark, small_dir).select("event_id").distinct().count()
