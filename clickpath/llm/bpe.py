@@ -33,7 +33,7 @@ from tokenizers import Tokenizer
 from tokenizers.pre_tokenizers import ByteLevel
 
 LONG_CHARS, PIECE_CHARS, WINDOW_CHARS = 50_000, 16_384, 64
-KNOWN_WORDS, TEXTS_AT_ONCE = 400_000, 1024
+KNOWN_WORDS, TEXTS_AT_ONCE = 200_000, 256
 LATIN_WORD = re.compile(r"[A-Za-zÀ-ÖØ-öø-ÿ]+").fullmatch
 BLANKS = str.maketrans("\t\n\r", "   ")
 
@@ -155,6 +155,13 @@ def _encoder(definition: str) -> Callable[[list[str]], list[bytes]]:
     return lambda texts: [array("I", e.ids).tobytes() for e in tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
 
 
+def _small(batches: Iterator[pd.Series]) -> Iterator[list]:
+    """The same values in lists short enough that what is made of them stays small."""
+    for batch in batches:
+        for i in range(0, len(batch), TEXTS_AT_ONCE):
+            yield batch.iloc[i:i + TEXTS_AT_ONCE].tolist()
+
+
 def encode(docs: DataFrame, definition: str, id_col: str = "doc_id", text_col: str = "text",
            out: str = "ids") -> DataFrame:
     """(id, `out`) for every row: the token ids as little-endian unsigned 32-bit integers in one binary value.
@@ -170,9 +177,8 @@ def encode(docs: DataFrame, definition: str, id_col: str = "doc_id", text_col: s
     @F.pandas_udf("binary")
     def by_word(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
         encode_texts = _encoder(shared.value)
-        for batch in batches:
-            yield pd.Series([ids for i in range(0, len(batch), TEXTS_AT_ONCE)
-                             for ids in encode_texts(batch.iloc[i:i + TEXTS_AT_ONCE].tolist())], dtype=object)
+        for texts in _small(batches):
+            yield pd.Series(encode_texts(texts), dtype=object)
 
     def cut(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
@@ -209,9 +215,10 @@ def with_decoded(df: DataFrame, definition: str, ids: str = "ids", out: str = "d
     shared = df.sparkSession.sparkContext.broadcast(definition)
 
     @F.pandas_udf("string")
-    def decode(batch: pd.Series) -> pd.Series:
+    def decode(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
         tokenizer = _tokenizer(shared.value)
-        return pd.Series([tokenizer.decode(np.frombuffer(b or b"", "<u4").tolist(), skip_special_tokens=False)
-                          for b in batch], dtype=object)
+        for batch in _small(batches):
+            yield pd.Series([tokenizer.decode(np.frombuffer(ids or b"", "<u4").tolist(), skip_special_tokens=False)
+                             for ids in batch], dtype=object)
 
     return df.withColumn(out, decode(ids))
