@@ -117,7 +117,7 @@ class KnownWords:
     @staticmethod
     def _parts(word: str) -> tuple[str, str]:
         """A word without the case and the full stop or comma that don't change how the rest is encoded."""
-        core, tail = (word[:-1], word[-1:]) if word[-1:] in (".", ",") and word[-2:-1].isalpha() else (word, "")
+        core, tail = (word[:-1], word[-1:]) if word[-1:] in (".", ",") and LATIN_WORD(word[-2:-1]) else (word, "")
         return (core.lower() if LATIN_WORD(core) else core), tail
 
     def _encode(self, words: set[str]) -> None:

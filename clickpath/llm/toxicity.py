@@ -131,9 +131,10 @@ def learn_insults(docs: DataFrame, labels: DataFrame, text_col: str = "text", id
     known = F.broadcast(known.join(training_rows(known, id_col, max_rows), id_col, "semi"))
     texts = (docs.select(id_col, F.lower(text_col).alias("_text")).join(known, id_col)
              .select("_toxic", F.split("_text", r"[^\p{L}]+").alias("_words")))
-    # One text of those whose word pairs have the same smallest hash: copies are no further evidence.
-    pairs = F.transform(F.sequence(F.lit(1), F.size("_words")), lambda i: F.xxhash64(F.slice("_words", i, 2)))
-    texts = texts.withColumn("_smallest", F.array_min(pairs)).dropDuplicates(["_smallest"]).drop("_smallest")
+    # Of texts that share the smallest hash of eight words in a row, one is used: copies are no further evidence.
+    runs = F.transform(F.sequence(F.lit(1), F.greatest(F.size("_words") - 7, F.lit(1))),
+                       lambda i: F.xxhash64(F.slice("_words", i, 8)))
+    texts = texts.withColumn("_smallest", F.array_min(runs)).dropDuplicates(["_smallest"]).drop("_smallest")
     words = F.array_distinct("_words")
     beginnings = F.flatten(F.transform(words, lambda w: F.transform(
         F.filter(F.sequence(F.lit(SHORTEST_BEGINNING), F.lit(SHORTEST_BEGINNING + 2)), lambda n: n < F.length(w)),
