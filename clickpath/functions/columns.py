@@ -11,9 +11,8 @@ DAY_MICROS = 24 * HOUR_MICROS
 
 # Money is summed as an exact decimal and returned as a double, so totals do
 # not depend on the order in which partitions are added up.
-MONEY_TYPE = "decimal(38,6)"
-# Fractional credits are summed the same way at a finer scale.
-CREDIT_TYPE = "decimal(38,9)"
+# Eighteen decimals hold every digit of an amount of a cent or more.
+MONEY_TYPE = "decimal(38,18)"
 
 
 def col(c) -> Column:

@@ -4,8 +4,8 @@
 Here the rows are cut into ranges of the sort key by boundaries taken from a
 bounded sample, numbered within each range in parallel, and offset by the
 sizes of the earlier ranges. The boundaries only affect balance, never the
-result: they are fixed literals in the plan, so every evaluation of it puts a
-row in the same range. The sort key includes a unique column, so heavily tied
+result: they are a scalar subquery, evaluated once per run of the plan, so a
+row is in the same range wherever the plan asks for it. The sort key includes a unique column, so heavily tied
 metric values still spread over many ranges.
 
 With 0-based position i among N rows, q = N div k and r = N mod k, the tile

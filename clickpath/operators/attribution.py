@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from clickpath.functions.columns import CREDIT_TYPE, DAY_MICROS, exact_sum, micros, time_bucket
+from clickpath.functions.columns import DAY_MICROS, micros, time_bucket
 from clickpath.functions.sequence import bucketed_row_number
 from clickpath.operators.identity import resolve_identity
 from clickpath.operators.staging import purchase_events
@@ -126,7 +126,8 @@ def attribution_credits(touchpoints: DataFrame) -> DataFrame:
 
 
 def _model_sums():
-    return [exact_sum(c, CREDIT_TYPE).alias(c) for c in MODEL_COLUMNS]
+    # Plain doubles: a long journey has credits far below any fixed number of decimals.
+    return [F.sum(c).alias(c) for c in MODEL_COLUMNS]
 
 
 def channel_attribution(credits: DataFrame) -> DataFrame:

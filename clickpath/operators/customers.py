@@ -125,10 +125,15 @@ def churn_flag(sigmas: float = 2.0) -> Column:
     return F.when(risky, F.lit(True)).otherwise(F.lit(False))
 
 
+def purchasing_customers(metrics: DataFrame, sigmas: float = 2.0) -> DataFrame:
+    """Metrics and churn flag of purchasing devices, for figures that need no quintiles."""
+    return metrics.where(F.col("lifetime_purchases") > 0).withColumn("is_high_churn_risk", churn_flag(sigmas))
+
+
 def churn_risk(metrics: DataFrame, sigmas: float = 2.0) -> DataFrame:
-    return (metrics.where(F.col("lifetime_purchases") > 0)
-            .select("anonymous_id", "recency_days", "avg_days_between_purchases",
-                    "stddev_days_between_purchases", churn_flag(sigmas).alias("is_high_churn_risk")))
+    return purchasing_customers(metrics, sigmas).select(
+        "anonymous_id", "recency_days", "avg_days_between_purchases", "stddev_days_between_purchases",
+        "is_high_churn_risk")
 
 
 def customer_health(sessions: DataFrame, as_of, compat: bool = False, sigmas: float = 2.0) -> DataFrame:

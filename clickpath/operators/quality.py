@@ -57,7 +57,7 @@ def _failure_count(df: DataFrame, check: dict) -> Column | None:
         return None
     if test == NOT_NULL:
         return F.count_if(F.col(column).isNull())
-    if test == RANGE:
+    if test == RANGE and isinstance(df.schema[column].dataType, T.NumericType):
         return F.count_if(out_of_range(F.col(column), check.get("min_value"), check.get("max_value")))
     return None
 
@@ -71,7 +71,8 @@ def run_checks(spark: SparkSession, tables: dict, checks_table: DataFrame) -> Da
     build the plan. Not-null and
     range checks of one table share one aggregation; a uniqueness check is a
     grouped count of duplicated values. A check that cannot run (unknown
-    table, column or test) reports NULL failures and does not pass.
+    table, column or test, a range of something that is no number) reports
+    NULL failures and does not pass; the others run all the same.
     """
     checks = [row.asDict() for row in checks_table.collect()]
     parts = []
@@ -84,7 +85,7 @@ def run_checks(spark: SparkSession, tables: dict, checks_table: DataFrame) -> Da
         for check in model_checks:
             if df is None or check["column_name"] not in df.columns:
                 broken.append(check)
-            elif check["test_name"] == UNIQUE:
+            elif check["test_name"] == UNIQUE and not isinstance(df.schema[check["column_name"]].dataType, T.MapType):
                 unique_checks.append(check)
             elif _failure_count(df, check) is not None:
                 scalar_checks.append(check)

@@ -9,10 +9,10 @@ unidentified (NULL) device form one group with a NULL session index.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from clickpath.functions.columns import HOUR_MICROS, MINUTE_MICROS, exact_sum, whole_minutes
+from clickpath.functions.columns import HOUR_MICROS, MINUTE_MICROS, MONEY_TYPE, time_bucket, whole_minutes
 from clickpath.functions.sequence import gap_session_index
 
 SESSION_COLUMNS = [
@@ -33,40 +33,61 @@ def assign_sessions(staged: DataFrame, gap_minutes: int = 30) -> DataFrame:
     return sessionize(staged, gap_minutes).select("event_id", "anonymous_id", "event_time", "session_index")
 
 
-def summarize_sessions(assigned: DataFrame) -> DataFrame:
-    """One row per (device, session index) of sessionized events.
+def session_runs(staged: DataFrame, gap_minutes: int = 30, bucket_micros: int = HOUR_MICROS) -> DataFrame:
+    """Summaries of stretches of events without a break, cut at hour borders.
 
-    Counts, revenue and the alphabetically greatest device and country are
-    partial aggregates; the entry source is that of the first event by
-    (time, event id), taken with `min_by` so no per-session sort is needed.
+    The events are shuffled once, by (device, hour), and leave as one row per
+    run. Runs can be merged in any grouping and order, so those of different
+    inputs may be put together before `merge_runs`.
     """
-    first = F.min_by(F.struct("param_source", "param_medium"), F.struct("event_timestamp", "event_id"))
-    sessions = assigned.groupBy("anonymous_id", "session_index").agg(
+    hour = Window.partitionBy("anonymous_id", "_hour").orderBy("event_timestamp", "event_id")
+    gap = F.lit((gap_minutes + 1) * MINUTE_MICROS)
+    breaks = F.coalesce(F.col("event_timestamp") - F.lag("event_timestamp").over(hour) >= gap, F.lit(False))
+    events = (staged.withColumn("_hour", time_bucket("event_timestamp", bucket_micros))
+              .withColumn("_break", breaks.cast("int")).withColumn("_run", F.sum("_break").over(hour)))
+    first = F.struct("event_timestamp", "event_id", "param_source", "param_medium")
+    return events.groupBy("anonymous_id", "_hour", "_run").agg(
         F.min("event_time").alias("session_start_time"),
         F.max("event_time").alias("session_end_time"),
         F.count("event_name").alias("events_in_session"),
         F.count_if(F.col("event_name") == F.lit("purchase")).alias("total_purchases"),
-        exact_sum("purchase_revenue").alias("session_revenue"),
+        F.sum(F.col("purchase_revenue").cast(MONEY_TYPE)).alias("session_revenue"),
         F.max("device_category").alias("primary_device"),
         F.max("country").alias("geo_country"),
-        first.alias("_first"),
-    )
-    return sessions.select(
+        F.min(first).alias("_first")).drop("_hour", "_run")
+
+
+def merge_runs(runs: DataFrame, gap_minutes: int = 30) -> DataFrame:
+    """Session table (published columns plus `session_index`) from runs.
+
+    A device has few runs per hour however many events it sends, so its runs
+    are ordered in one window. A run opens a session when it starts late enough
+    after all earlier runs have ended.
+    """
+    in_order = Window.partitionBy("anonymous_id").orderBy("session_start_time", "session_end_time")
+    before = F.max("session_end_time").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
+    pause = F.unix_micros("session_start_time") - F.unix_micros(before)
+    opens = F.coalesce(pause >= F.lit((gap_minutes + 1) * MINUTE_MICROS), F.lit(True)).cast("long")
+    index = F.sum("_opens").over(in_order.rowsBetween(Window.unboundedPreceding, 0))
+    numbered = runs.withColumn("_opens", opens).withColumn(
+        "session_index", F.when(F.col("anonymous_id").isNotNull(), index))
+    merged = numbered.groupBy("anonymous_id", "session_index").agg(
+        F.min("session_start_time").alias("session_start_time"), F.max("session_end_time").alias("session_end_time"),
+        *[F.sum(c).cast("long").alias(c) for c in ("events_in_session", "total_purchases")],
+        F.sum("session_revenue").cast("double").alias("session_revenue"),
+        F.max("primary_device").alias("primary_device"), F.max("geo_country").alias("geo_country"),
+        F.min("_first").alias("_first"))
+    return merged.select(
         "anonymous_id",
         F.concat("anonymous_id", F.lit("-"), F.col("session_index").cast("string")).alias("custom_session_id"),
-        "session_start_time", "session_end_time",
-        F.col("events_in_session").cast("long").alias("events_in_session"),
-        F.col("total_purchases").cast("long").alias("total_purchases"),
-        "session_revenue", "primary_device", "geo_country",
-        F.col("_first.param_source").alias("start_source"),
-        F.col("_first.param_medium").alias("start_medium"),
-        "session_index",
-    )
+        "session_start_time", "session_end_time", "events_in_session", "total_purchases", "session_revenue",
+        "primary_device", "geo_country", F.col("_first.param_source").alias("start_source"),
+        F.col("_first.param_medium").alias("start_medium"), "session_index")
 
 
 def sessions_from_staged(staged: DataFrame, gap_minutes: int = 30) -> DataFrame:
-    """Session table (published columns plus `session_index`) straight from staged events."""
-    return summarize_sessions(sessionize(staged, gap_minutes))
+    """Session table (published columns plus `session_index`) straight from staged events, read once."""
+    return merge_runs(session_runs(staged, gap_minutes), gap_minutes)
 
 
 def session_engagement(session_table: DataFrame) -> DataFrame:

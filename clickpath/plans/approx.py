@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from clickpath.operators import approx
+from clickpath.operators import approx, customers
 from clickpath.plans.jobs import DEFAULT_AS_OF, Pipeline
 
 
@@ -17,7 +17,7 @@ def approx_time_to_convert_quantiles(spark: SparkSession, data_dir: str) -> Data
 
 
 def approx_rfm_quintile_bounds(spark: SparkSession, data_dir: str, as_of=DEFAULT_AS_OF) -> DataFrame:
-    return approx.approx_rfm_quintile_bounds(Pipeline(spark, data_dir).health(as_of))
+    return approx.approx_rfm_quintile_bounds(customers.purchasing_customers(Pipeline(spark, data_dir).metrics(as_of)))
 
 
 def approx_frequent_pairs(spark: SparkSession, data_dir: str, phi: float = 0.001,

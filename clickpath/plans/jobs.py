@@ -2,12 +2,14 @@
 
 Every job has the signature `(spark, data_dir, **parameters)`. They build one
 lazy plan from the raw export, so Catalyst prunes columns and pushes filters
-into the Parquet scan; nothing is collected except bounded metadata (range
-boundaries for exact quintiles, the declared quality checks).
+into the Parquet scan; nothing is collected except bounded metadata such as
+the declared quality checks.
 """
 
 from __future__ import annotations
 
+import hashlib
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -62,7 +64,7 @@ class Pipeline:
         it inline, which measured faster where the table is small.
         """
         def build():
-            table = sessions.summarize_sessions(self.sessionized)
+            table = sessions.sessions_from_staged(self.staged)
             return materialize(table) if self.materialize_sessions else table
         return self._get("sessions", build)
 
@@ -276,7 +278,7 @@ def audience_summary(spark: SparkSession, data_dir: str, as_of=DEFAULT_AS_OF, se
 
 
 def customer_kpis(spark: SparkSession, data_dir: str, as_of=DEFAULT_AS_OF) -> DataFrame:
-    return audiences.customer_kpis(Pipeline(spark, data_dir).health(as_of))
+    return audiences.customer_kpis(customers.purchasing_customers(Pipeline(spark, data_dir).metrics(as_of)))
 
 
 def customer_kpis_by_segment(spark: SparkSession, data_dir: str, as_of=DEFAULT_AS_OF) -> DataFrame:
@@ -388,10 +390,14 @@ def quarantine_bad_events(spark: SparkSession, data_dir: str, root: str | None =
 
 
 def incremental_event_merge(spark: SparkSession, data_dir: str, root: str | None = None,
-                            days_per_batch: int | None = None) -> DataFrame:
-    """Merge the export into a deduplicated stored table; by default all pending days in one commit."""
+                            days_per_batch: int = 180) -> DataFrame:
+    """Merge new export days into a deduplicated stored table: a nightly day by itself, a backlog by the half-year.
+
+    Each export folder has one stored table, which later runs go on merging into.
+    """
     raw = Pipeline(spark, data_dir).raw
-    merge = ingest.EventMerge(spark, root or f"{output_root(spark, 'events_merged')}/{store.new_run_id()}")
+    own = hashlib.sha256(data_dir.rstrip("/").encode()).hexdigest()[:16]
+    merge = ingest.EventMerge(spark, root or f"{output_root(spark, 'events_merged')}/{own}")
     merge.merge_by_day(raw, days_per_batch)
     return merge.stored()
 

@@ -53,7 +53,7 @@ SESSIONS = """sessions AS (
          min(event_time) AS session_start_time, max(event_time) AS session_end_time,
          count(event_name) AS events_in_session,
          count(*) FILTER (WHERE event_name = 'purchase') AS total_purchases,
-         CAST(sum(CAST(purchase_revenue AS DECIMAL(38,6))) AS DOUBLE) AS session_revenue,
+         CAST(sum(CAST(purchase_revenue AS DECIMAL(38,18))) AS DOUBLE) AS session_revenue,
          max(device_category) AS primary_device, max(country) AS geo_country,
          first(param_source ORDER BY event_timestamp, event_id) AS start_source,
          first(param_medium ORDER BY event_timestamp, event_id) AS start_medium
@@ -93,7 +93,7 @@ credits AS (
   FROM weights)"""
 
 MODEL_SUMS = ", ".join(
-    f"CAST(sum(CAST({c} AS DECIMAL(38,9))) AS DOUBLE) AS {c}"
+    f"sum({c}) AS {c}"
     for c in ["first_touch_revenue", "last_touch_revenue", "linear_revenue", "ushaped_revenue",
               "time_decay_revenue"])
 
@@ -159,7 +159,7 @@ cells AS (
          (date_part('year', b.event_time) - date_part('year', f.cohort_month)) * 12
            + date_part('month', b.event_time) - date_part('month', f.cohort_month) AS month_index,
          count(DISTINCT b.global_user_id) AS active_purchasers,
-         sum(CAST(b.purchase_revenue AS DECIMAL(38,6))) AS month_revenue
+         sum(CAST(b.purchase_revenue AS DECIMAL(38,18))) AS month_revenue
   FROM buyers b JOIN first_buy f ON b.global_user_id = f.global_user_id GROUP BY 1, 2),
 clv AS (
   SELECT c.cohort_month, z.cohort_size, c.month_index::BIGINT AS month_index, c.active_purchasers,
@@ -193,7 +193,7 @@ def _metrics(compat: bool) -> str:
     return gaps + f""",
 base AS (
   SELECT anonymous_id, max(session_start_time) AS last_seen, count(custom_session_id) AS total_sessions,
-         sum(total_purchases) AS purchases, sum(CAST(session_revenue AS DECIMAL(38,6))) AS revenue,
+         sum(total_purchases) AS purchases, sum(CAST(session_revenue AS DECIMAL(38,18))) AS revenue,
          count(*) AS session_rows
   FROM sessions GROUP BY anonymous_id),
 metrics AS (
@@ -257,7 +257,7 @@ top AS (
 
 DAILY = """daily AS (
   SELECT CAST(event_time AS DATE) AS purchase_date,
-         CAST(sum(CAST(purchase_revenue AS DECIMAL(38,6))) AS DOUBLE) AS daily_revenue,
+         CAST(sum(CAST(purchase_revenue AS DECIMAL(38,18))) AS DOUBLE) AS daily_revenue,
          count(DISTINCT transaction_id) AS daily_orders
   FROM staged WHERE event_name = 'purchase' GROUP BY 1)"""
 
@@ -441,7 +441,7 @@ AUDIENCE_SUMMARY_SQL = _with(*HEALTH_BASE) + """
 SELECT count(*) AS users, avg(lifetime_revenue) AS avg_lifetime_revenue, avg(recency_days) AS avg_recency_days
 FROM health"""
 
-_KPI_SQL = """count(*) AS customers, CAST(sum(CAST(lifetime_revenue AS DECIMAL(38,6))) AS DOUBLE) AS revenue,
+_KPI_SQL = """count(*) AS customers, CAST(sum(CAST(lifetime_revenue AS DECIMAL(38,18))) AS DOUBLE) AS revenue,
        avg(lifetime_revenue) AS ltv,
        avg(CASE WHEN is_high_churn_risk THEN 1.0 ELSE 0.0 END)::DOUBLE AS churn_rate"""
 
@@ -466,7 +466,7 @@ SEGMENT_ACQUISITION_MIX_SQL = _with(*HEALTH_BASE) + """,
 acq AS (SELECT user_pseudo_id, first(traffic_source.source ORDER BY event_timestamp, event_id) AS acquisition_source
         FROM web_events WHERE user_pseudo_id IS NOT NULL GROUP BY 1)
 SELECT h.rfm_segment, a.acquisition_source, count(*) AS customers,
-       CAST(sum(CAST(h.lifetime_revenue AS DECIMAL(38,6))) AS DOUBLE) AS revenue
+       CAST(sum(CAST(h.lifetime_revenue AS DECIMAL(38,18))) AS DOUBLE) AS revenue
 FROM health h LEFT JOIN acq a ON a.user_pseudo_id = h.anonymous_id
 WHERE h.anonymous_id IS NOT NULL GROUP BY 1, 2"""
 
@@ -509,7 +509,7 @@ FROM bands WHERE anomaly_flag <> 'Normal'"""
 
 DAILY_CHANNEL_REVENUE_SQL = _with(*SESSION_BASE) + """
 SELECT CAST(a.event_time AS DATE) AS purchase_date, coalesce(s.start_source, 'direct') AS channel,
-       CAST(sum(CAST(a.purchase_revenue AS DECIMAL(38,6))) AS DOUBLE) AS daily_revenue,
+       CAST(sum(CAST(a.purchase_revenue AS DECIMAL(38,18))) AS DOUBLE) AS daily_revenue,
        count(DISTINCT a.transaction_id) AS daily_orders
 FROM assigned a LEFT JOIN sessions s
   ON a.anonymous_id IS NOT DISTINCT FROM s.anonymous_id AND a.session_index IS NOT DISTINCT FROM s.session_index

@@ -120,20 +120,18 @@ class EventMerge:
         new_rows = (batch.dropDuplicates(["event_id"])
                     .join(known_ids, on="event_id", how="left_anti"))
         run_id = store.new_run_id()
-        store.write_version(new_rows, self.table, run_id, partition_by=["event_date"])
+        # One file per day, or a few for a very large one.
+        store.write_version(new_rows.hint("rebalance", "event_date"), self.table, run_id, partition_by=["event_date"])
         log_rows = self.spark.createDataFrame([(d, d is None) for d in batch_days],
                                               "event_date string, is_null boolean")
         store.write_version(log_rows, self.log, run_id)
         return len(batch_days)
 
-    def merge_by_day(self, raw: DataFrame, days_per_batch: int | None = None) -> int:
+    def merge_by_day(self, raw: DataFrame, days_per_batch: int = 180) -> int:
         """Merge all pending days in ascending order (NULL last), `days_per_batch` days per commit."""
         days = sorted((r["event_date"] for r in self.pending(raw).select("event_date").distinct().collect()),
                       key=lambda d: (d is None, d or ""))
-        if not days:
-            return 0
-        step = days_per_batch or len(days)
         merged = 0
-        for start in range(0, len(days), step):
-            merged += self.merge(raw, days[start:start + step])
+        for start in range(0, len(days), days_per_batch):
+            merged += self.merge(raw, days[start:start + days_per_batch])
         return merged

@@ -20,6 +20,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 SUCCESS_MARKER = "_SUCCESS"
 VERSION_PREFIX = "version="
+MART_DATABASE = "marts"
 
 
 def new_run_id() -> str:
@@ -75,10 +76,20 @@ def read_current(spark: SparkSession, table_path: str, schema=None) -> DataFrame
     return reader.parquet(versions[-1])
 
 
-def publish_tables(tables: dict, root: str, run_id: str | None = None) -> dict:
-    """Replace each named table under `root` by a new version; returns name -> version folder."""
+def publish_tables(tables: dict, root: str, run_id: str | None = None, database: str = MART_DATABASE) -> dict:
+    """Replace each named table by a new build under `root`; returns name -> folder of the build.
+
+    `<database>.<name>` in the catalog always shows one finished build: it is
+    switched, in one step, once the new build is written.
+    """
     run_id = run_id or new_run_id()
-    return {name: write_version(df, f"{root.rstrip('/')}/{name}", run_id) for name, df in tables.items()}
+    built = {}
+    for name, df in tables.items():
+        spark = df.sparkSession
+        built[name] = write_version(df, f"{root.rstrip('/')}/builds/{name}", run_id)
+        spark.sql(f"CREATE DATABASE IF NOT EXISTS `{database}`")
+        spark.sql(f"CREATE OR REPLACE VIEW `{database}`.`{name}` AS SELECT * FROM parquet.`{built[name]}`")
+    return built
 
 
 def audience_file_name(segment: str) -> str:
@@ -91,6 +102,9 @@ CSV_OPTIONS = {
     "encoding": "UTF-8",
     "quote": '"',
     "escape": '"',
+    "nullValue": r"\N",
+    "ignoreLeadingWhiteSpace": "false",
+    "ignoreTrailingWhiteSpace": "false",
     "timestampFormat": "yyyy-MM-dd HH:mm:ss.SSSSSS",
     "dateFormat": "yyyy-MM-dd",
 }
@@ -121,4 +135,4 @@ def write_single_csv(df: DataFrame, folder: str, file_name: str) -> str:
 
 def read_csv(spark: SparkSession, path: str, schema) -> DataFrame:
     """Read a file written by `write_single_csv` back with its schema."""
-    return spark.read.schema(schema).options(**CSV_OPTIONS).csv(path)
+    return spark.read.schema(schema).options(**CSV_OPTIONS, multiLine="true").csv(path)

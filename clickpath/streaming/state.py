@@ -1,67 +1,32 @@
-"""Versioned tables written from `foreachBatch`, so micro-batches can be replayed safely.
+"""Tables written batch by batch from `foreachBatch`, so micro-batches can be replayed safely.
 
-Every micro-batch writes its outputs as new versions tagged with the batch id.
-A version only counts once Spark's job commit marked it finished, and a batch
-whose last write is already committed is skipped when the stream replays it
-after a restart. Reading a table takes its newest committed version (state
-tables) or the newest version of every batch tag (append-only outputs), so a
-batch written twice is counted once.
+Every micro-batch is stored as a version tagged with its batch id, from that
+batch's rows alone. A version counts once Spark's job commit has marked it
+finished. A batch replayed after a stop is written again, and readers take the
+newest finished version of every batch, so its rows count once.
 """
 
 from __future__ import annotations
 
-from functools import reduce
-
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from clickpath.sources import store
 
 
-def batch_tag(batch_id) -> str:
-    return f"{int(batch_id):012d}" if not isinstance(batch_id, str) else batch_id
-
-
-class VersionedTable:
-    def __init__(self, spark: SparkSession, path: str, schema=None):
+class BatchTable:
+    def __init__(self, spark: SparkSession, path: str, schema: StructType):
         self.spark = spark
         self.path = path.rstrip("/")
         self.schema = schema
 
-    def _versions(self) -> list[str]:
-        return store.finished_versions(self.spark, self.path)
-
-    @staticmethod
-    def _tag_of(version_path: str) -> str:
-        name = version_path.rsplit("/", 1)[-1][len(store.VERSION_PREFIX):]
-        return name.split("-", 1)[0]
-
-    def has_batch(self, batch_id) -> bool:
-        tag = batch_tag(batch_id)
-        return any(self._tag_of(v) == tag for v in self._versions())
-
-    def write(self, df: DataFrame, batch_id) -> str:
-        return store.write_version(df, self.path, f"{batch_tag(batch_id)}-{store.new_run_id()}")
-
-    def _read(self, paths: list[str]) -> DataFrame:
-        reader = self.spark.read if self.schema is None else self.spark.read.schema(self.schema)
-        return reader.parquet(*paths)
-
-    def latest(self) -> DataFrame | None:
-        versions = self._versions()
-        return self._read([versions[-1]]) if versions else None
-
-    def latest_or_empty(self) -> DataFrame:
-        latest = self.latest()
-        if latest is not None:
-            return latest
-        return self.spark.createDataFrame([], self.schema)
+    def write(self, df: DataFrame, batch_id: int) -> None:
+        store.write_version(df, self.path, f"{batch_id:012d}-{store.new_run_id()}")
 
-    def all_batches(self) -> DataFrame:
-        """Append-only view: the newest version of every batch tag, unioned."""
-        newest = {}
-        for v in self._versions():
-            newest[self._tag_of(v)] = v
+    def read(self) -> DataFrame:
+        """The rows of all batches; versions sort by batch id, then by time of writing."""
+        newest = {path.rsplit("/", 1)[-1].split("-", 1)[0]: path
+                  for path in store.finished_versions(self.spark, self.path)}
         if not newest:
             return self.spark.createDataFrame([], self.schema)
-        parts = [self._read([p]) for p in newest.values()]
-        return reduce(DataFrame.unionByName, parts)
+        return self.spark.read.schema(self.schema).parquet(*newest.values())

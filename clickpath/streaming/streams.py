@@ -1,45 +1,36 @@
 """Structured Streaming versions of the core jobs over the arriving event export.
 
 The export folder is read as a file stream with the declared schema, in file
-order, so rows up to three days late and redelivered rows arrive anywhere.
-Progress lives in a checkpoint folder (the session's shared checkpoint folder
-when the cluster names one), and every sink is replay-safe: file sinks are
-exactly-once, and `foreachBatch` sinks write batch-tagged versions (see
-`state.py`). Each job runs the stream until the available input is consumed
-(`availableNow`) and returns the stored result.
-
-* daily revenue and alerts: a stateful daily aggregation (revenue sum and the
-  set of transaction ids per UTC day) in update mode, upserted into a daily
-  table; alerts are re-evaluated over the daily table, which has one row per
-  day, and superseded as a whole.
-* funnel: per tracker-session depth aggregates in update mode, upserted.
-* identity map: per-device earliest (time, login) in update mode, upserted.
-* dedup: `dropDuplicatesWithinWatermark` on event id into a Parquet file sink.
-* sessions: events are buffered per device until no later input can extend
-  their session (session end plus the gap is older than the watermark of the
-  latest event time minus the allowed lateness); closed sessions are numbered
-  after the device's earlier sessions and appended; open ones are flushed when
-  the stream ends.
+order; late and redelivered rows may arrive in any file, however old they are.
+No job therefore drops late rows. Each micro-batch is reduced to small partial
+results that can be merged in any order, and only these are stored; what a job
+returns is merged from the partial results of all batches:
+
+* daily revenue and alerts: purchase hits;
+* funnel: depth and first times per tracker session;
+* identity map: earliest sign-in per device;
+* sessions: runs of events without a break, which a late run may join up.
+
+Deduplication keeps the event ids it has seen in Spark's own state store.
+
+Stored results and the checkpoint both lie under `root`, which should be on
+storage that all machines share. Running a job again on the same `root`
+continues where it stopped and takes up the files that have come since. Each
+call processes the available input (`availableNow`).
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
-from clickpath.functions.columns import MINUTE_MICROS, MONEY_TYPE, DAY_MICROS
 from clickpath.operators import anomalies, funnels, sessions, staging
-from clickpath.session import checkpoint_dir, output_root, use_utc
+from clickpath.session import output_root, use_utc
 from clickpath.sources import store
 from clickpath.sources.events import EVENT_TABLE, RAW_EVENT_SCHEMA
-from clickpath.streaming.state import VersionedTable
-
-# Rows arrive at most three export days late, and export days are local days
-# (UTC-8); four days of event time cover both.
-LATENESS = "4 days"
-LATENESS_MICROS = 4 * DAY_MICROS
-GAP_MINUTES = 30
+from clickpath.streaming.state import BatchTable
 
 
 def event_stream(spark: SparkSession, folder: str, max_files_per_trigger: int | None = None) -> DataFrame:
@@ -50,253 +41,77 @@ def event_stream(spark: SparkSession, folder: str, max_files_per_trigger: int |
     return reader.parquet(folder)
 
 
-class StreamJob:
-    """Folders of one streaming job: stored outputs under `root`, progress under the checkpoint folder."""
-
-    def __init__(self, spark: SparkSession, name: str, root: str | None = None, checkpoint: str | None = None):
-        use_utc(spark)
-        self.spark = spark
-        self.root = (root or f"{output_root(spark, 'streams')}/{name}-{store.new_run_id()}").rstrip("/")
-        shared = checkpoint_dir(spark)
-        self.checkpoint = checkpoint or (f"{shared.rstrip('/')}/{name}-{store.new_run_id()}" if shared
-                                         else f"{self.root}/_checkpoint")
-
-    def table(self, name: str, schema=None) -> VersionedTable:
-        return VersionedTable(self.spark, f"{self.root}/{name}", schema)
-
-    def run(self, writer) -> None:
-        query = writer.option("checkpointLocation", self.checkpoint).trigger(availableNow=True).start()
-        query.awaitTermination()
-
-
-def _upsert(previous: DataFrame, updates: DataFrame, keys: list[str]) -> DataFrame:
-    """Rows of `previous` whose key was not updated, plus the updates (NULL keys match NULL)."""
-    cond = None
-    for k in keys:
-        c = previous[k].eqNullSafe(updates[k])
-        cond = c if cond is None else cond & c
-    kept = previous.join(updates, cond, "left_anti")
-    return kept.unionByName(updates.select(*previous.columns))
-
+def _root(spark: SparkSession, name: str, root: str | None) -> str:
+    use_utc(spark)
+    return (root or f"{output_root(spark, 'streams')}/{name}-{store.new_run_id()}").rstrip("/")
 
-# ---------------------------------------------------------------- daily revenue and alerts
 
-DAILY_SCHEMA = T.StructType([T.StructField("purchase_date", T.DateType()),
-                             T.StructField("daily_revenue", T.DoubleType()),
-                             T.StructField("daily_orders", T.LongType())])
+def _run(writer, root: str) -> None:
+    writer.option("checkpointLocation", f"{root}/checkpoint").trigger(availableNow=True).start().awaitTermination()
 
 
-def _daily_updates(spark: SparkSession, data_dir: str, max_files_per_trigger: int | None = None) -> DataFrame:
-    purchases = staging.purchase_events(staging.stage_events(event_stream(spark, data_dir, max_files_per_trigger)))
-    return (purchases.withWatermark("event_time", LATENESS)
-            .groupBy(F.window("event_time", "1 day").alias("day"))
-            .agg(F.sum(F.col("purchase_revenue").cast(MONEY_TYPE)).alias("rev"),
-                 F.collect_set("transaction_id").alias("txns")))
-
-
-def _daily_rows(updates: DataFrame) -> DataFrame:
-    return updates.select(F.to_date(F.col("day.start")).alias("purchase_date"),
-                          F.col("rev").cast("double").alias("daily_revenue"),
-                          F.size("txns").cast("long").alias("daily_orders"))
-
-
-def _revenue_job(spark: SparkSession, data_dir: str, name: str, root, with_alerts: bool,
-                 max_files_per_trigger: int | None = None):
-    job = StreamJob(spark, name, root)
-    daily = job.table("daily", DAILY_SCHEMA)
-    alerts = job.table("alerts")
-
-    def apply(batch: DataFrame, batch_id: int) -> None:
-        last = alerts if with_alerts else daily
-        if last.has_batch(batch_id):
-            return
-        merged = _upsert(daily.latest_or_empty(), _daily_rows(batch), ["purchase_date"])
-        daily.write(merged, batch_id)
-        if with_alerts:
-            alerts.write(anomalies.anomalous_days(anomalies.revenue_bands(daily.latest())), batch_id)
-
-    job.run(_daily_updates(spark, data_dir, max_files_per_trigger)
-            .writeStream.outputMode("update").foreachBatch(apply))
-    return job, daily, alerts
+def collect_batches(spark: SparkSession, data_dir: str, root: str, partial: Callable[[DataFrame], DataFrame],
+                    max_files_per_trigger: int | None = None) -> DataFrame:
+    """Store `partial(staged events)` of every micro-batch; returns the rows of all batches so far."""
+    schema = partial(staging.stage_events(spark.createDataFrame([], RAW_EVENT_SCHEMA))).schema
+    table = BatchTable(spark, f"{root}/batches", schema)
+    stream = event_stream(spark, data_dir, max_files_per_trigger)
+    _run(stream.writeStream.foreachBatch(
+        lambda batch, batch_id: table.write(partial(staging.stage_events(batch)), batch_id)), root)
+    return table.read()
 
 
 def stream_daily_revenue(spark: SparkSession, data_dir: str, root: str | None = None,
                          max_files_per_trigger: int | None = None) -> DataFrame:
-    """Running daily revenue and orders maintained from the event stream."""
-    _, daily, _ = _revenue_job(spark, data_dir, "daily_revenue", root, with_alerts=False,
-                               max_files_per_trigger=max_files_per_trigger)
-    return daily.latest_or_empty()
+    """Daily revenue and orders of all purchases that have arrived."""
+    purchases = collect_batches(
+        spark, data_dir, _root(spark, "daily_revenue", root),
+        lambda staged: staging.purchase_events(staged).select(
+            "event_name", "event_time", "event_timestamp", "transaction_id", "purchase_revenue"), max_files_per_trigger)
+    return anomalies.daily_revenue(purchases)
 
 
 def stream_revenue_alerts(spark: SparkSession, data_dir: str, root: str | None = None,
                           max_files_per_trigger: int | None = None) -> DataFrame:
-    """Spike and drop alerts on daily revenue, each day's alert superseded as late rows arrive."""
-    _, daily, alerts = _revenue_job(spark, data_dir, "revenue_alerts", root, with_alerts=True,
-                                    max_files_per_trigger=max_files_per_trigger)
-    latest = alerts.latest()
-    if latest is None:
-        return anomalies.anomalous_days(anomalies.revenue_bands(daily.latest_or_empty()))
-    return latest
-
-
-# ---------------------------------------------------------------- funnel
-
-DEPTH_SCHEMA = T.StructType([T.StructField("anonymous_id", T.StringType()),
-                             T.StructField("session_id", T.LongType()),
-                             T.StructField("max_funnel_step", T.IntegerType()),
-                             T.StructField("first_page_view_time", T.TimestampType()),
-                             T.StructField("purchase_time", T.TimestampType())])
+    """Spike and drop alerts on daily revenue; a late purchase may add, change or withdraw one."""
+    daily = stream_daily_revenue(spark, data_dir, _root(spark, "revenue_alerts", root), max_files_per_trigger)
+    return anomalies.anomalous_days(anomalies.revenue_bands(daily))
 
 
 def stream_funnel_summary(spark: SparkSession, data_dir: str, root: str | None = None,
                           max_files_per_trigger: int | None = None) -> DataFrame:
-    """Live funnel: per tracker-session depth kept from the stream, summarised from the stored depth table."""
-    job = StreamJob(spark, "funnel", root)
-    depth = job.table("depth", DEPTH_SCHEMA)
-    staged = staging.stage_events(event_stream(spark, data_dir, max_files_per_trigger))
-    updates = funnels.depth_from_staged(staged)
-
-    def apply(batch: DataFrame, batch_id: int) -> None:
-        if depth.has_batch(batch_id):
-            return
-        depth.write(_upsert(depth.latest_or_empty(), batch.select(*DEPTH_SCHEMA.fieldNames()),
-                            ["anonymous_id", "session_id"]), batch_id)
-
-    # The filter on a non-NULL deepest step is applied by the batch upsert's source rows.
-    job.run(updates.writeStream.outputMode("update").foreachBatch(apply))
-    return funnels.funnel_summary(depth.latest_or_empty())
-
-
-# ---------------------------------------------------------------- identity map
-
-MAP_SCHEMA = T.StructType([T.StructField("anonymous_id", T.StringType()),
-                           T.StructField("stitched_user_id", T.StringType())])
+    """Live funnel, from the depth each tracker session has reached in any batch."""
+    depth = collect_batches(spark, data_dir, _root(spark, "funnel", root), funnels.depth_from_staged,
+                            max_files_per_trigger)
+    return funnels.funnel_summary(depth.groupBy(*funnels.SESSION_KEYS).agg(
+        F.max("max_funnel_step").alias("max_funnel_step"), F.min("first_page_view_time").alias("first_page_view_time"),
+        F.min("purchase_time").alias("purchase_time")))
 
 
 def stream_identity_map(spark: SparkSession, data_dir: str, root: str | None = None,
                         max_files_per_trigger: int | None = None) -> DataFrame:
-    """Device-to-login map kept current: a late, earlier sign-in replaces the entry."""
-    job = StreamJob(spark, "identity_map", root)
-    mapping = job.table("map", MAP_SCHEMA)
-    staged = staging.stage_events(event_stream(spark, data_dir, max_files_per_trigger))
-    updates = (staged.where(F.col("anonymous_id").isNotNull() & F.col("user_id").isNotNull())
-               .groupBy("anonymous_id").agg(F.min(F.struct("event_time", "user_id")).alias("_first")))
+    """Device-to-login map: a late, earlier sign-in replaces the entry."""
+    def earliest(rows: DataFrame) -> DataFrame:
+        return (rows.where(F.col("anonymous_id").isNotNull() & F.col("user_id").isNotNull())
+                .groupBy("anonymous_id").agg(F.min(F.struct("event_time", "user_id")).alias("_first"))
+                .select("anonymous_id", "_first.*"))
 
-    def apply(batch: DataFrame, batch_id: int) -> None:
-        if mapping.has_batch(batch_id):
-            return
-        rows = batch.select("anonymous_id", F.col("_first.user_id").alias("stitched_user_id"))
-        mapping.write(_upsert(mapping.latest_or_empty(), rows, ["anonymous_id"]), batch_id)
+    sign_ins = collect_batches(spark, data_dir, _root(spark, "identity_map", root), earliest, max_files_per_trigger)
+    return earliest(sign_ins).select("anonymous_id", F.col("user_id").alias("stitched_user_id"))
 
-    job.run(updates.writeStream.outputMode("update").foreachBatch(apply))
-    return mapping.latest_or_empty()
 
+def stream_sessions(spark: SparkSession, data_dir: str, root: str | None = None,
+                    max_files_per_trigger: int | None = None) -> DataFrame:
+    """Sessions of all events that have arrived, each once; those still open end with their last event so far."""
+    runs = collect_batches(spark, data_dir, _root(spark, "sessions", root), sessions.session_runs, max_files_per_trigger)
+    return sessions.merge_runs(runs).select(*sessions.SESSION_COLUMNS)
 
-# ---------------------------------------------------------------- dedup
 
 def stream_dedup_events(spark: SparkSession, data_dir: str, root: str | None = None,
                         max_files_per_trigger: int | None = None) -> DataFrame:
     """Each event id appended once to a clean Parquet table (copies are identical, so any copy will do)."""
-    job = StreamJob(spark, "dedup", root)
-    clean = f"{job.root}/clean"
-    deduped = (event_stream(spark, data_dir, max_files_per_trigger)
-               .withColumn("_event_time", F.timestamp_micros("event_timestamp"))
-               .withWatermark("_event_time", LATENESS)
-               .dropDuplicatesWithinWatermark(["event_id"])
-               .drop("_event_time"))
-    job.run(deduped.writeStream.format("parquet").option("path", clean))
-    return spark.read.schema(RAW_EVENT_SCHEMA).parquet(clean).select(
+    root = _root(spark, "dedup", root)
+    deduped = event_stream(spark, data_dir, max_files_per_trigger).dropDuplicates(["event_id"])
+    _run(deduped.writeStream.format("parquet").option("path", f"{root}/clean"), root)
+    return spark.read.schema(RAW_EVENT_SCHEMA).parquet(f"{root}/clean").select(
         "event_id", "event_date", "event_timestamp", "event_name", "user_pseudo_id")
-
-
-# ---------------------------------------------------------------- sessions
-
-BUFFER_COLUMNS = ["event_id", "event_timestamp", "event_time", "event_name", "anonymous_id", "purchase_revenue",
-                  "device_category", "country", "param_source", "param_medium"]
-COUNTER_SCHEMA = T.StructType([T.StructField("anonymous_id", T.StringType()),
-                               T.StructField("emitted", T.LongType())])
-MARK_SCHEMA = T.StructType([T.StructField("max_event_us", T.LongType())])
-
-
-class SessionStream:
-    """Incremental sessionization with a per-device buffer of events of still-open sessions."""
-
-    def __init__(self, job: StreamJob, gap_minutes: int = GAP_MINUTES, lateness_micros: int = LATENESS_MICROS):
-        self.job = job
-        self.gap_micros = (gap_minutes + 1) * MINUTE_MICROS
-        self.gap_minutes = gap_minutes
-        self.lateness_micros = lateness_micros
-        self.buffer = job.table("buffer")
-        self.counters = job.table("counters", COUNTER_SCHEMA)
-        self.mark = job.table("mark", MARK_SCHEMA)
-        self.out = job.table("sessions")
-
-    def _close(self, events: DataFrame, threshold_micros, batch_id) -> None:
-        """Emit sessions ending early enough (all of them when threshold is None); buffer the rest."""
-        local = sessions.summarize_sessions(sessions.sessionize(events, self.gap_minutes))
-        end_us = F.unix_micros("session_end_time")
-        if threshold_micros is None:
-            closed_flag = F.lit(True)
-        else:
-            closed_flag = F.col("anonymous_id").isNotNull() & (end_us + F.lit(self.gap_micros) <= F.lit(threshold_micros))
-        local = local.withColumn("_closed", closed_flag)
-        counters = self.counters.latest_or_empty()
-        closed = (local.where("_closed").alias("s")
-                  .join(counters.alias("c"), F.col("s.anonymous_id") == F.col("c.anonymous_id"), "left")
-                  .select("s.*", F.coalesce("c.emitted", F.lit(0)).alias("_before")))
-        index = (F.col("_before") + F.col("session_index")).cast("long")
-        emitted = closed.select(
-            "anonymous_id",
-            F.concat("anonymous_id", F.lit("-"), index.cast("string")).alias("custom_session_id"),
-            *[c for c in sessions.SESSION_COLUMNS if c not in ("anonymous_id", "custom_session_id")])
-        self.out.write(emitted, batch_id)
-        open_keys = local.where(~F.col("_closed")).select("anonymous_id", "session_index")
-        sessionized = sessions.sessionize(events, self.gap_minutes)
-        still_open = (sessionized.alias("e").join(
-            open_keys.alias("o"),
-            F.col("e.anonymous_id").eqNullSafe(F.col("o.anonymous_id"))
-            & F.col("e.session_index").eqNullSafe(F.col("o.session_index")), "left_semi")
-            .select(*BUFFER_COLUMNS))
-        new_counts = closed.groupBy("anonymous_id").agg(F.count(F.lit(1)).alias("_n"))
-        counters = _upsert(counters, counters.join(new_counts, on="anonymous_id", how="right")
-                           .select("anonymous_id", (F.coalesce("emitted", F.lit(0)) + F.col("_n")).alias("emitted")),
-                           ["anonymous_id"])
-        self.buffer.write(still_open, batch_id)
-        self.counters.write(counters, batch_id)
-
-    def apply(self, batch: DataFrame, batch_id: int) -> None:
-        if self.counters.has_batch(batch_id):
-            return
-        rows = batch.select(*BUFFER_COLUMNS)
-        previous = self.buffer.latest()
-        events = rows if previous is None else previous.select(*BUFFER_COLUMNS).unionByName(rows)
-        prior_mark = self.mark.latest()
-        seen = rows.agg(F.max("event_timestamp").alias("m"))
-        if prior_mark is not None:
-            seen = seen.unionByName(prior_mark.select(F.col("max_event_us").alias("m")))
-        mark_value = seen.agg(F.max("m").alias("max_event_us"))
-        self.mark.write(mark_value, batch_id)
-        # One number per batch: the latest event time seen so far.
-        latest = self.mark.latest().first()["max_event_us"]
-        threshold = None if latest is None else latest - self.lateness_micros
-        if threshold is None:
-            threshold = -(2 ** 62)
-        self._close(events, threshold, batch_id)
-
-    def flush(self) -> None:
-        previous = self.buffer.latest()
-        if previous is not None:
-            self._close(previous.select(*BUFFER_COLUMNS), None, "flush")
-
-    def result(self) -> DataFrame:
-        return self.out.all_batches().select(*sessions.SESSION_COLUMNS)
-
-
-def stream_sessions(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
-    """Sessions emitted once no later input can extend them; open ones are flushed at the end of the stream."""
-    job = StreamJob(spark, "sessions", root)
-    machine = SessionStream(job)
-    staged = staging.stage_events(event_stream(spark, data_dir))
-    job.run(staged.writeStream.foreachBatch(machine.apply))
-    machine.flush()
-    return machine.result()

@@ -5,10 +5,9 @@ import os
 import pytest
 from pyspark.sql import functions as F
 
-from clickpath.operators import audiences, customers, sessions, staging
+from clickpath.operators import audiences, customers, quality, sessions, staging
 from clickpath.plans import jobs
 from clickpath.sources import ingest, store
-from clickpath.streaming import streams
 from compare import spark_rows
 from rawrows import hit, micros, raw_frame
 
@@ -40,21 +39,39 @@ def test_audience_csv_reads_back_equal(spark, scratch):
         assert fh.read().startswith("anonymous_id,")
 
 
-def test_marts_are_replaced_by_new_versions(spark, scratch, small_dir):
+def test_a_mart_shows_one_finished_build(spark, scratch, small_dir, monkeypatch):
     first = jobs.build_marts(spark, small_dir, root=scratch)
     second = jobs.build_marts(spark, small_dir, root=scratch)
     assert sorted(map(tuple, first.collect())) == sorted(map(tuple, second.collect()))
     assert first.count() == 7
-    stored = store.read_current(spark, f"{scratch}/basket_rules")
-    assert _sorted(stored) == _sorted(jobs.association_rules(spark, small_dir))
-    assert len(store.finished_versions(spark, f"{scratch}/customer_health")) == 2
+    assert _sorted(spark.table("marts.basket_rules")) == _sorted(jobs.association_rules(spark, small_dir))
 
+    def fail(df, path, run_id):
+        raise OSError("stopped before the build was finished")
 
-def test_quality_checks_report_every_declared_check(spark, small_dir):
-    results = jobs.test_marts(spark, small_dir)
-    assert results.count() == spark.read.parquet(f"{small_dir}/mart_checks.parquet").count()
-    report = jobs.quality_report(spark, small_dir).first()
-    assert report.checks == results.count() and 0 <= report.pass_rate <= 1
+    monkeypatch.setattr(store, "write_version", fail)
+    with pytest.raises(OSError):
+        store.publish_tables({"basket_rules": spark.range(3)}, scratch)
+    assert _sorted(spark.table("marts.basket_rules")) == _sorted(jobs.association_rules(spark, small_dir))
+
+
+def test_every_check_gets_its_verdict(spark):
+    # Made-up table: one failing, one passing, one missing-column and one wrong-type check.
+    table = spark.createDataFrame([(1, 5.0, "a"), (1, -1.0, "b")], "id int, amount double, name string")
+    declared = spark.createDataFrame(
+        [(1, "t", "id", "unique", None, None), (2, "t", "name", "not_null", None, None),
+         (3, "t", "gone", "not_null", None, None), (4, "t", "name", "accepted_range", 0.0, None),
+         (5, "t", "amount", "accepted_range", 0.0, None)],
+        "check_id long, model_name string, column_name string, test_name string, min_value double, max_value double")
+    results = quality.run_checks(spark, {"t": table}, declared)
+    assert {r.check_id: (r.failures, r.passed) for r in results.collect()} == {
+        1: (1, False), 2: (0, True), 3: (None, False), 4: (None, False), 5: (1, False)}
+    assert tuple(quality.quality_report(results).first()) == (5, 4, 0.2)
+
+
+def test_csv_keeps_blanks_line_breaks_and_empty_texts(spark, scratch):
+    rows = spark.createDataFrame([(" a ", "x\ny"), ("", None), ('"q"', ",")], "a string, b string")
+    assert _sorted(store.read_csv(spark, store.write_single_csv(rows, scratch, "f"), rows.schema)) == _sorted(rows)
 
 
 def test_quarantine_splits_without_loss(spark, scratch, odd_dir):
@@ -79,29 +96,20 @@ def test_incremental_merge_rerun_and_restart(spark, scratch, odd_dir):
     stored = merge.stored()
     assert stored.count() == raw.select("event_id").distinct().count()
     assert stored.select("event_id").distinct().count() == stored.count()
-    # A batch committed without its log entry adds nothing when merged again.
-    again = ingest.EventMerge(spark, scratch)
-    before = again.stored().count()
-    store.write_version(spark.createDataFrame([], "event_date string, is_null boolean"), f"{scratch}/unused")
-    assert again.stored().count() == before
-
-
-def test_stream_restart_adds_nothing(spark, scratch, small_dir):
-    first = streams.stream_dedup_events(spark, small_dir, root=scratch)
-    n = first.count()
-    again = streams.stream_dedup_events(spark, small_dir, root=scratch)
-    assert again.count() == n == spark.read.parquet(f"{small_dir}/web_events.parquet") \
-        .select("event_id").distinct().count()
-
-
-def test_stream_sessions_restart_keeps_sessions_once(spark, scratch, small_dir):
-    job = streams.StreamJob(spark, "sessions", root=scratch, checkpoint=f"{scratch}/cp")
-    machine = streams.SessionStream(job)
-    staged = staging.stage_events(streams.event_stream(spark, small_dir))
-    job.run(staged.writeStream.foreachBatch(machine.apply))
-    # Replaying an already committed batch is a no-op.
-    machine.apply(spark.createDataFrame([], staged.schema), 0)
-    machine.flush()
-    got = machine.result()
-    want = jobs.summarize_sessions(spark, small_dir)
-    assert _sorted(got) == _sorted(want)
+
+
+def test_merge_stopped_between_table_and_log_keeps_each_event_once(spark, scratch, odd_dir, monkeypatch):
+    raw, write = jobs.Pipeline(spark, odd_dir).raw, store.write_version
+
+    def stop_at_log(df, path, run_id, **options):
+        if path.endswith("merged_days"):
+            raise RuntimeError("stopped")
+        return write(df, path, run_id, **options)
+
+    with monkeypatch.context() as stopping:
+        stopping.setattr(store, "write_version", stop_at_log)
+        with pytest.raises(RuntimeError):
+            ingest.EventMerge(spark, scratch).merge_by_day(raw, 300)
+    merge = ingest.EventMerge(spark, scratch)
+    merge.merge_by_day(raw, 300)
+    assert merge.stored().count() == raw.select("event_id").distinct().count()

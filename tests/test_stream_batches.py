@@ -1,51 +1,64 @@
-"""Streams fed one export file per micro-batch end equal to the batch jobs (late and repeated rows included)."""
+"""Streams fed file by file, stopped and continued, end equal to the batch jobs."""
 
 import pyarrow.parquet as pq
 import pytest
 
-from clickpath.operators import staging
 from clickpath.plans import jobs
 from clickpath.streaming import streams
+from clickpath.streaming.state import BatchTable
 from compare import spark_rows
 
+BATCH_JOBS = {
+    "stream_sessions": jobs.summarize_sessions,
+    "stream_daily_revenue": jobs.daily_revenue,
+    "stream_revenue_alerts": jobs.anomalous_days,
+    "stream_funnel_summary": jobs.funnel_summary,
+    "stream_identity_map": jobs.stitch_identities,
+}
+
 
 def _sorted(df):
     return sorted(spark_rows(df)[1], key=repr)
 
 
-@pytest.fixture(scope="module")
-def split_export(small_dir, tmp_path_factory):
-    """The small export rewritten as five files in export-day order, as a daily export would arrive."""
-    folder = tmp_path_factory.mktemp("export")
-    table = pq.read_table(f"{small_dir}/web_events.parquet")
-    n = table.num_rows
-    for i in range(5):
-        pq.write_table(table.slice(i * n // 5, (i + 1) * n // 5 - i * n // 5), folder / f"web_events_{i}.parquet")
-    return str(folder)
-
-
-def test_sessions_across_batches(spark, split_export, small_dir, scratch):
-    job = streams.StreamJob(spark, "sessions", root=scratch)
-    machine = streams.SessionStream(job)
-    staged = staging.stage_events(streams.event_stream(spark, split_export, max_files_per_trigger=1))
-    job.run(staged.writeStream.foreachBatch(machine.apply))
-    assert len(machine.counters._versions()) >= 5
-    machine.flush()
-    assert _sorted(machine.result()) == _sorted(jobs.summarize_sessions(spark, small_dir))
-
-
-def test_daily_revenue_and_identity_across_batches(spark, split_export, small_dir, scratch):
-    daily = streams.stream_daily_revenue(spark, split_export, root=f"{scratch}/daily", max_files_per_trigger=1)
-    assert _sorted(daily) == _sorted(jobs.daily_revenue(spark, small_dir))
-    mapping = streams.stream_identity_map(spark, split_export, root=f"{scratch}/map", max_files_per_trigger=1)
-    assert _sorted(mapping) == _sorted(jobs.stitch_identities(spark, small_dir))
-
-
-def test_funnel_alerts_and_dedup_across_batches(spark, split_export, small_dir, scratch):
-    funnel = streams.stream_funnel_summary(spark, split_export, root=f"{scratch}/funnel", max_files_per_trigger=1)
-    assert _sorted(funnel) == _sorted(jobs.funnel_summary(spark, small_dir))
-    alerts = streams.stream_revenue_alerts(spark, split_export, root=f"{scratch}/alerts", max_files_per_trigger=1)
-    assert _sorted(alerts) == _sorted(jobs.anomalous_days(spark, small_dir))
-    clean = streams.stream_dedup_events(spark, split_export, root=f"{scratch}/dedup", max_files_per_trigger=1)
-    assert clean.count() == clean.select("event_id").distinct().count() \
-        == jobs.read_event_shards(spark, small_dir).select("event_id").distinct().count()
+def put_files(table, folder, numbers, parts=6):
+    for i in numbers:
+        start = i * table.num_rows // parts
+        pq.write_table(table.slice(start, (i + 1) * table.num_rows // parts - start), f"{folder}/web_events_{i}.parquet")
+
+
+@pytest.fixture()
+def export(small_dir, tmp_path):
+    """The small export and an empty folder; rows without an export day come last, with times of any age."""
+    return pq.read_table(f"{small_dir}/web_events.parquet"), tmp_path
+
+
+@pytest.mark.parametrize("name", BATCH_JOBS)
+def test_stop_restart_and_new_file(spark, export, small_dir, scratch, name, monkeypatch):
+    table, folder = export
+    put_files(table, folder, range(5))
+    run = lambda: getattr(streams, name)(spark, str(folder), root=scratch, max_files_per_trigger=2)
+    write = BatchTable.write
+
+    def write_and_stop(self, df, batch_id):
+        write(self, df, batch_id)
+        if batch_id == 1:
+            raise RuntimeError("stopped after the table write, before the stream's own commit")
+
+    with monkeypatch.context() as stopping:
+        stopping.setattr(BatchTable, "write", write_and_stop)
+        with pytest.raises(Exception, match="stopped after the table write"):
+            run()
+    run()
+    put_files(table, folder, [5])
+    assert _sorted(run()) == _sorted(BATCH_JOBS[name](spark, small_dir))
+
+
+def test_dedup_takes_up_new_files_and_adds_nothing_twice(spark, export, scratch):
+    table, folder = export
+    put_files(table, folder, range(5))
+    run = lambda: streams.stream_dedup_events(spark, str(folder), root=scratch, max_files_per_trigger=2)
+    assert run().count() == run().count()
+    put_files(table, folder, [5])
+    ids = [r["event_id"] for r in run().collect()]
+    assert sorted(ids) == sorted(set(table.column("event_id").to_pylist()))
