@@ -94,7 +94,9 @@ def scan_licenses(files: DataFrame, path_col: str = "path", text_col: str = "tex
     # Most statements are the same few sentences: each different one is compared once.
     different = rows.where("statement_key is not null").groupBy("statement_key").agg(F.first("statement").alias("statement"))
     matched = match_statements(different, templates, min_cosine)
-    own = rows.drop("statement").join(matched, "statement_key", "left")
+    # Most files have no statement; their path stands in for the key, matches nothing and spreads them over all tasks.
+    spread = F.coalesce("statement_key", F.concat(F.lit("/"), "path"))
+    own = rows.drop("statement").withColumn("statement_key", spread).join(matched, "statement_key", "left")
 
     by_directory = (own.where("is_license and license is not null").groupBy("directory")
                     .agg(F.min(F.struct("path", "license", "cosine")).alias("source")))
