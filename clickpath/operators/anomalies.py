@@ -37,6 +37,16 @@ def daily_revenue(staged: DataFrame) -> DataFrame:
     return _daily(purchases, ["purchase_date"])
 
 
+def in_sessions(purchases: DataFrame, sessions: DataFrame) -> DataFrame:
+    """Add `channel`, the entry source of the session that each purchase (anonymous_id, _t, _day) belongs to."""
+    spans = (sessions.where(F.col("anonymous_id").isNotNull())
+             .select("anonymous_id", F.coalesce("start_source", F.lit("direct")).alias("channel"),
+                     F.unix_micros("session_start_time").alias("_s"), F.unix_micros("session_end_time").alias("_e"))
+             .withColumn("_day", F.explode(F.sequence(time_bucket("_s", DAY_MICROS), time_bucket("_e", DAY_MICROS)))))
+    return (purchases.join(spans, on=["anonymous_id", "_day"], how="inner")
+            .where((F.col("_s") <= F.col("_t")) & (F.col("_t") <= F.col("_e"))))
+
+
 def daily_channel_revenue(staged: DataFrame, sessions: DataFrame) -> DataFrame:
     """Daily revenue and orders per entry channel of the session each purchase belongs to.
 
@@ -52,13 +62,7 @@ def daily_channel_revenue(staged: DataFrame, sessions: DataFrame) -> DataFrame:
                          F.to_date("event_time").alias("purchase_date"),
                          F.col("event_timestamp").alias("_t"),
                          time_bucket("event_timestamp", DAY_MICROS).alias("_day")))
-    spans = (sessions.where(F.col("anonymous_id").isNotNull())
-             .select("anonymous_id", F.coalesce("start_source", F.lit("direct")).alias("channel"),
-                     F.unix_micros("session_start_time").alias("_s"), F.unix_micros("session_end_time").alias("_e"))
-             .withColumn("_day", F.explode(F.sequence(time_bucket("_s", DAY_MICROS), time_bucket("_e", DAY_MICROS)))))
-    identified = (purchases.where(F.col("anonymous_id").isNotNull())
-                  .join(spans, on=["anonymous_id", "_day"], how="inner")
-                  .where((F.col("_s") <= F.col("_t")) & (F.col("_t") <= F.col("_e"))))
+    identified = in_sessions(purchases.where(F.col("anonymous_id").isNotNull()), sessions)
     unidentified_source = sessions.where(F.col("anonymous_id").isNull()).agg(F.max("start_source")).scalar()
     unidentified = (purchases.where(F.col("anonymous_id").isNull())
                     .withColumn("channel", F.coalesce(unidentified_source, F.lit("direct"))))

@@ -9,10 +9,11 @@ touch, linear, U-shaped (40/20/40) and position decay (each step back halves).
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+import numpy as np
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from clickpath.functions.columns import DAY_MICROS, micros, time_bucket
+from clickpath.functions.columns import DAY_MICROS, exact_sum, micros, time_bucket
 from clickpath.functions.sequence import bucketed_row_number
 from clickpath.operators.identity import resolve_identity
 from clickpath.operators.staging import purchase_events
@@ -52,9 +53,11 @@ def purchase_touch_attribution(staged: DataFrame, identities: DataFrame) -> Data
     ).distinct()
 
 
-def journey_touchpoints(staged: DataFrame, sessions: DataFrame) -> DataFrame:
+def journey_touchpoints(staged: DataFrame, sessions: DataFrame, lookback_days: int | None = None) -> DataFrame:
     """Conversion x earlier-session pairs, ranked per transaction, with the session's device category.
 
+    `lookback_days` keeps only sessions that started at most that many times 24 hours before the purchase.
+
     The range join (same device, session start <= purchase time) is done in
     two equi-joins so that a device with a huge number of sessions is spread
     over many tasks: conversions are first paired with the days on which their
@@ -82,6 +85,8 @@ def journey_touchpoints(staged: DataFrame, sessions: DataFrame) -> DataFrame:
                        .where(F.col("_day") <= time_bucket("_conv_us", DAY_MICROS)))
     pairs = (conversion_days.join(touch_sessions, on=["anonymous_id", "_day"], how="inner")
              .where(F.col("_start_us") <= F.col("_conv_us")))
+    if lookback_days is not None:
+        pairs = pairs.where(F.col("_conv_us") - F.col("_start_us") <= F.lit(lookback_days * DAY_MICROS))
     ranked = bucketed_row_number(
         pairs, ["transaction_id"], F.col("_day"),
         [F.col("session_start_time").asc(), F.col("custom_session_id").asc(),
@@ -112,7 +117,7 @@ def attribution_credits(touchpoints: DataFrame) -> DataFrame:
                .when((r == 1) | (r == n), F.lit(0.4))
                .otherwise(F.lit(0.2) / (n - 2)))
     decay = F.pow(F.lit(2.0), r - n) / (F.lit(2.0) - F.pow(F.lit(2.0), 1 - n))
-    extra = ["primary_device"] if "primary_device" in touchpoints.columns else []
+    extra = [c for c in ("primary_device", "conversion_time") if c in touchpoints.columns]
     return touchpoints.select(
         "transaction_id", "custom_session_id", "channel", "touchpoint_rank", "total_touchpoints",
         "purchase_revenue",
@@ -147,3 +152,68 @@ def attribution_by_model(channels: DataFrame) -> DataFrame:
         F.struct(F.lit(label).alias("model"), F.col(column).alias("revenue"))
         for label, column in zip(MODEL_LABELS, MODEL_COLUMNS)]))
     return channels.select("channel", stacked.alias("_m")).select("channel", "_m.model", "_m.revenue")
+
+
+def lookback_comparison(limited: DataFrame, unlimited: DataFrame) -> DataFrame:
+    """Revenue per channel and model within a lookback window, beside that of the unlimited journeys.
+
+    Both inputs have the rows of `attribution_by_model`; a channel without a session in the window has NULL revenue.
+    """
+    return (unlimited.withColumnRenamed("revenue", "unlimited_revenue").join(limited, ["channel", "model"], "left")
+            .select("channel", "model", "revenue", "unlimited_revenue"))
+
+
+def channel_steps(sessions: DataFrame) -> DataFrame:
+    """How often each step between channels was taken: (source, target, converts, steps).
+
+    A NULL `source` is the start of a path, a NULL `target` its end, with `converts` telling whether in a purchase.
+    A session with a purchase ends its path, and the device's next session starts a new one.
+    """
+    in_order = Window.partitionBy("anonymous_id").orderBy("session_start_time", "custom_session_id")
+    visits = sessions.where(F.col("anonymous_id").isNotNull()).select(
+        "anonymous_id", "session_start_time", "custom_session_id", (F.col("total_purchases") > 0).alias("bought"),
+        F.coalesce("start_source", F.lit(UNTAGGED_CHANNEL)).alias("channel"))
+    visits = visits.select("channel", "bought", F.lead("channel").over(in_order).isNull().alias("last"), F.when(
+        ~F.lag("bought").over(in_order), F.lag("channel").over(in_order)).alias("before"))
+    entered = F.struct(F.col("before").alias("source"), F.col("channel").alias("target"), F.lit(False).alias("converts"))
+    ended = F.when(F.col("bought") | F.col("last"), F.struct(
+        F.col("channel").alias("source"), F.lit(None).cast("string").alias("target"), F.col("bought").alias("converts")))
+    return (visits.select(F.explode(F.array_compact(F.array(entered, ended))).alias("step")).select("step.*")
+            .groupBy("source", "target", "converts").agg(F.count(F.lit(1)).alias("steps")))
+
+
+def removal_effects(steps: list[tuple[str | None, str | None, bool, int]]) -> dict[str, float | None]:
+    """Share of conversions lost without each channel, in the Markov chain that the counted steps describe.
+
+    A conversion is lost when its path visits the channel, so the loss is the chance of ever reaching the channel
+    times the chance of converting from there. Both follow from the expected numbers of visits.
+    """
+    channels = sorted({target for _, target, _, _ in steps if target is not None})
+    at = {None: 0, **{c: i for i, c in enumerate(channels, 1)}}
+    moves, converts, total = np.zeros((len(at), len(at))), np.zeros(len(at)), np.zeros(len(at))
+    for source, target, bought, n in steps:
+        total[at[source]] += n
+        if target is not None:
+            moves[at[source], at[target]] += n
+        elif bought:
+            converts[at[source]] += n
+    if not channels:
+        return {}
+    visits = np.linalg.inv(np.eye(len(at)) - moves / total[:, None])
+    chance = visits @ (converts / total)
+    if not converts.any():
+        return dict.fromkeys(channels)
+    return {c: float(visits[0, i] / visits[i, i] * chance[i] / chance[0]) for i, c in enumerate(channels, 1)}
+
+
+def data_driven_attribution(sessions: DataFrame) -> DataFrame:
+    """Credit per channel by the conversions that would be lost without it, learned from all paths.
+
+    Only the counted steps between channels come to the driver: at most one row per pair of channels.
+    """
+    effects = removal_effects([tuple(r) for r in channel_steps(sessions).collect()])
+    total = sum(e or 0.0 for e in effects.values())
+    rows = [(c, e, e / total if total else None) for c, e in effects.items()]
+    sold = sessions.where(F.col("anonymous_id").isNotNull() & (F.col("total_purchases") > 0)).agg(exact_sum("session_revenue"))
+    return (sessions.sparkSession.createDataFrame(rows, "channel string, removal_effect double, conversion_share double")
+            .withColumn("attributed_revenue", F.col("conversion_share") * sold.scalar()))

@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from clickpath.functions.columns import MONEY_TYPE, month_offset, utc_month
+from clickpath.functions.columns import DAY_MICROS, MONEY_TYPE, month_offset, utc_month
 from clickpath.operators.identity import resolve_identity
 from clickpath.operators.staging import purchase_events
 
@@ -42,6 +42,45 @@ def cohort_retention(sessions: DataFrame, identities: DataFrame) -> DataFrame:
             .orderBy("cohort_month", "month_number"))
 
 
+def cohort_retention_by_channel(sessions: DataFrame, identities: DataFrame) -> DataFrame:
+    """Retention of signed-in users per entry channel of their first session, cohort month and month offset."""
+    first = F.min(F.struct("session_start_time", "custom_session_id", "start_source"))
+    user_months = (sessions.join(identities, on="anonymous_id", how="inner")
+                   .groupBy(F.col("stitched_user_id").alias("user"), utc_month("session_start_time").alias("month"))
+                   .agg(first.alias("first")))
+    per_user = Window.partitionBy("user")
+    active = (user_months.select("month", F.min("month").over(per_user).alias("cohort_month"), F.coalesce(
+        F.min("first").over(per_user)["start_source"], F.lit("direct")).alias("channel"))
+        .withColumn("month_number", month_offset("cohort_month", "month"))
+        .groupBy("channel", "cohort_month", "month_number").agg(F.count(F.lit(1)).alias("active_users")))
+    size = F.max(F.when(F.col("month_number") == 0, F.col("active_users"))).over(
+        Window.partitionBy("channel", "cohort_month"))
+    return active.select("channel", "cohort_month", size.alias("cohort_size"), "month_number", "active_users",
+                         (F.col("active_users") / size).alias("retention_rate"))
+
+
+def repeat_purchase_rate(staged: DataFrame, sessions: DataFrame, identities: DataFrame, days=(30, 60, 90)) -> DataFrame:
+    """Share of each first-purchase month's purchasers whose second purchasing session starts within some days.
+
+    Purchases are counted by session, so an order sent twice is no second purchase.
+    """
+    purchases = resolve_identity(sessions.where((F.col("total_purchases") > 0) & F.col("anonymous_id").isNotNull())
+                                 .select("anonymous_id", "session_start_time"), identities)
+    # The rank limit is applied before the shuffle too, so a user sends at most two rows per task.
+    place = F.row_number().over(Window.partitionBy("global_user_id").orderBy("session_start_time"))
+    times = (purchases.withColumn("place", place).where(F.col("place") <= 2).groupBy("global_user_id")
+             .agg(F.min("session_start_time").alias("first"),
+                  F.max(F.when(F.col("place") == 2, F.col("session_start_time"))).alias("second")))
+    gap = F.unix_micros("second") - F.unix_micros("first")
+    within = F.explode(F.array(*map(F.lit, days)))
+    users = first_purchase_cohorts(staged, identities).where(F.col("global_user_id").isNotNull())
+    return (users.join(times, "global_user_id", "left").select("cohort_month", gap.alias("gap"), within.alias("within_days"))
+            .groupBy("cohort_month", "within_days")
+            .agg(F.count(F.lit(1)).alias("purchasers"),
+                 F.count_if(F.col("gap") <= F.col("within_days") * F.lit(DAY_MICROS)).alias("repeat_purchasers"))
+            .withColumn("repeat_rate", F.col("repeat_purchasers") / F.col("purchasers")))
+
+
 def cohort_clv(staged: DataFrame, identities: DataFrame) -> DataFrame:
     """Per purchase cohort and month offset: buyers, revenue, running revenue and running revenue per user."""
     purchases = (resolve_identity(purchase_events(staged), identities)

@@ -107,3 +107,33 @@ def session_engagement(session_table: DataFrame) -> DataFrame:
         F.count_if(F.col("total_purchases") > 0).cast("long").alias("converting_sessions"),
         F.avg((F.col("total_purchases") > 0).cast("double")).alias("conversion_rate"),
     )
+
+
+def session_distribution(session_table: DataFrame, percentiles=(10, 25, 50, 75, 90, 95, 99)) -> DataFrame:
+    """Percentiles of session length and events per session, per device category; each is a value that occurs.
+
+    Equal values are counted together first. Running counts are then taken over value ranges, and within each range
+    by itself, so no task orders all sessions of a device category.
+    """
+    length = F.unix_micros("session_end_time") - F.unix_micros("session_start_time")
+    measures = F.array(F.struct(F.lit(True).alias("is_length"), length.alias("value")),
+                       F.struct(F.lit(False).alias("is_length"), F.col("events_in_session").alias("value")))
+    group = ["primary_device", "is_length"]
+    counts = (session_table.where(F.col("custom_session_id").isNotNull())
+              .select("primary_device", F.inline(measures)).groupBy(*group, "value").agg(F.count(F.lit(1)).alias("n"))
+              .withColumn("range", F.floor(F.col("value") / F.when(F.col("is_length"), 1_000_000).otherwise(1_000))))
+    earlier = Window.partitionBy(*group).orderBy("range").rowsBetween(Window.unboundedPreceding, -1)
+    ranges = (counts.groupBy(*group, "range").agg(F.sum("n").alias("n"))
+              .select(F.col("primary_device").alias("_device"), F.col("is_length").alias("_is_length"),
+                      F.col("range").alias("_range"), F.coalesce(F.sum("n").over(earlier), F.lit(0)).alias("before"),
+                      F.sum("n").over(Window.partitionBy(*group)).alias("sessions")))
+    within = Window.partitionBy(*group, "range").orderBy("value")
+    placed = counts.withColumn("upto", F.sum("n").over(within)).join(
+        ranges, F.col("primary_device").eqNullSafe(F.col("_device")) & (F.col("is_length") == F.col("_is_length"))
+        & (F.col("range") == F.col("_range")))
+    reached = lambda p: (F.col("before") + F.col("upto")) * 100 >= F.col("sessions") * p
+    smallest = lambda p, is_length: F.min(F.when(reached(p) & (F.col("is_length") == is_length), F.col("value")))
+    rows = F.array(*[F.struct(F.lit(p).alias("percentile"), F.max("sessions").alias("sessions"),
+                              (smallest(p, True) / 1e6).alias("duration_seconds"), smallest(p, False).alias("events"))
+                     for p in percentiles])
+    return placed.groupBy("primary_device").agg(rows.alias("rows")).select("primary_device", F.inline("rows"))

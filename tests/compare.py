@@ -7,7 +7,7 @@ import math
 
 import duckdb
 
-TABLES = ["web_events", "what_if_scenarios", "mart_checks"]
+TABLES = ["web_events", "what_if_scenarios", "mart_checks", "ad_spend", "item_costs"]
 
 
 def duckdb_rows(data_dir: str, sql: str):
