@@ -33,7 +33,7 @@ from tokenizers import Tokenizer
 from tokenizers.pre_tokenizers import ByteLevel
 
 LONG_CHARS, PIECE_CHARS, WINDOW_CHARS = 50_000, 16_384, 64
-KNOWN_WORDS, TEXTS_AT_ONCE = 200_000, 256
+KNOWN_WORDS, TEXTS_AT_ONCE = 100_000, 256
 LATIN_WORD = re.compile(r"[A-Za-zÀ-ÖØ-öø-ÿ]+").fullmatch
 BLANKS = str.maketrans("\t\n\r", "   ")
 
