@@ -5,8 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from clickpath.functions.columns import exact_sum
-from clickpath.operators import attribution, audiences, cohorts, products, quality, sessions, spend
+from clickpath.functions.columns import DAY_MICROS, exact_sum
+from clickpath.operators import attribution, audiences, cohorts, products, propensity, quality, sessions, spend
 from clickpath.plans.jobs import Pipeline
 from clickpath.session import output_root
 from clickpath.sources import store
@@ -57,6 +57,17 @@ def data_driven_attribution(spark: SparkSession, data_dir: str) -> DataFrame:
     return attribution.data_driven_attribution(Pipeline(spark, data_dir).sessions)
 
 
+def repurchase_propensity(spark: SparkSession, data_dir: str, horizon_days: int = 90,
+                          score_time: str | None = None) -> DataFrame:
+    """Purchase probability of every device at `score_time` (UTC), by default one horizon before the latest event."""
+    staged = Pipeline(spark, data_dir).staged
+    if score_time is None:
+        score_micros = (staged.agg(F.max("event_timestamp")).first()[0] or 0) - horizon_days * DAY_MICROS
+    else:
+        score_micros = spark.range(1).select(F.unix_micros(F.lit(score_time).cast("timestamp"))).first()[0]
+    return propensity.repurchase_propensity(staged, score_micros, horizon_days)
+
+
 def channel_return_on_spend(spark: SparkSession, data_dir: str) -> DataFrame:
     p = Pipeline(spark, data_dir)
     return spend.channel_return_on_spend(spark.read.parquet(table_path(data_dir, "ad_spend")), p.credits,

@@ -4,9 +4,10 @@ import math
 
 import pytest
 
-from clickpath.operators import attribution, identity, products, sessions, staging
+from clickpath.operators import attribution, identity, products, propensity, sessions, staging
 from clickpath.plans import report_sql, reports
 from compare import compare
+from conftest import data_root
 from rawrows import hit, micros, raw_frame
 
 
@@ -59,3 +60,27 @@ def test_overview_is_the_same_when_run_again(spark, small_dir, scratch):
     row = first[0]
     assert row.customers > 0 and math.isclose(row.pass_rate, row.checks_passed / row.checks)
     assert spark.table("marts.customer_health").count() == row.customers
+
+
+def test_propensity_of_made_up_devices(spark):
+    rows = [hit("a", micros(days=1)), hit("a", micros(days=12), "purchase"), hit("a", micros(days=20), "purchase"),
+            hit("b", micros(days=1)), hit("b", micros(days=30), "purchase"),
+            hit("c", micros(days=19)), hit("c", micros(days=30, seconds=1), "purchase"),
+            hit("d", micros(days=20), "purchase"), hit(None, micros(days=1), "purchase")]
+    score = lambda rows: {r.anonymous_id: r for r in propensity.repurchase_propensity(
+        staging.stage_events(raw_frame(spark, rows)), micros(days=20), horizon_days=10).collect()}
+    found = score(rows + rows[:3])
+    assert {device: r.purchased for device, r in found.items()} == {"a": True, "b": True, "c": False}
+    # Ten days earlier, a and b had been seen once, nine days before, and a went on to purchase: 1 of 2, overall 2 of 4.
+    assert all(math.isclose(r.purchase_probability, 0.5) for r in found.values())
+    before = score([r for r in rows if r["event_timestamp"] < micros(days=20)])
+    assert {d: r.purchase_probability for d, r in before.items()} == {d: r.purchase_probability for d, r in found.items()}
+    assert score([]) == {}
+
+
+def test_propensity_ranks_purchasers_first(spark):
+    rows = reports.repurchase_propensity(spark, f"{data_root()}/sf0.1").collect()
+    bought, other = ([r.purchase_probability for r in rows if r.purchased is flag] for flag in (True, False))
+    assert len(bought) >= 50 and all(0 <= r.purchase_probability <= 1 for r in rows)
+    ahead = sum((b > o) + (b == o) / 2 for b in bought for o in other)
+    assert ahead >= 0.8 * len(bought) * len(other)
