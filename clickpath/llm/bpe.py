@@ -27,13 +27,14 @@ from typing import NamedTuple
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 from tokenizers.pre_tokenizers import ByteLevel
 
 LONG_CHARS, PIECE_CHARS, WINDOW_CHARS = 50_000, 16_384, 64
 KNOWN_WORDS, TEXTS_AT_ONCE = 100_000, 256
+BATCH_BYTES = "4m"
 LATIN_WORD = re.compile(r"[A-Za-zÀ-ÖØ-öø-ÿ]+").fullmatch
 BLANKS = str.maketrans("\t\n\r", "   ")
 
@@ -162,6 +163,11 @@ def _small(batches: Iterator[pd.Series]) -> Iterator[list]:
             yield batch.iloc[i:i + TEXTS_AT_ONCE].tolist()
 
 
+def _bound_batches(spark: SparkSession) -> None:
+    """Limit what a Python task is handed at once by size, as texts differ in length; holds for the whole session."""
+    spark.conf.set("spark.sql.execution.arrow.maxBytesPerBatch", BATCH_BYTES)
+
+
 def encode(docs: DataFrame, definition: str, id_col: str = "doc_id", text_col: str = "text",
            out: str = "ids") -> DataFrame:
     """(id, `out`) for every row: the token ids as little-endian unsigned 32-bit integers in one binary value.
@@ -170,6 +176,7 @@ def encode(docs: DataFrame, definition: str, id_col: str = "doc_id", text_col: s
     Other columns are not read.
     """
     spark = docs.sparkSession
+    _bound_batches(spark)
     shared = spark.sparkContext.broadcast(definition)
     texts = docs.select(F.col(id_col).alias("_id"), F.coalesce(F.col(text_col), F.lit("")).alias("_text"))
     kind = texts.schema["_id"].dataType.simpleString()
@@ -212,6 +219,7 @@ def encode(docs: DataFrame, definition: str, id_col: str = "doc_id", text_col: s
 
 def with_decoded(df: DataFrame, definition: str, ids: str = "ids", out: str = "decoded") -> DataFrame:
     """Add the text that the tokenizer decodes from `ids`, special tokens included; NULL ids give the empty text."""
+    _bound_batches(df.sparkSession)
     shared = df.sparkSession.sparkContext.broadcast(definition)
 
     @F.pandas_udf("string")
