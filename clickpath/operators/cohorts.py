@@ -109,12 +109,9 @@ def cohort_clv(staged: DataFrame, identities: DataFrame) -> DataFrame:
 def cohort_matrix(cohorts: DataFrame, offset_col: str, value_col: str, offsets=range(12)) -> DataFrame:
     """Cohort-by-offset grid `m_0..m_k` of one measure; missing cells stay NULL.
 
-    The offsets are given, so the pivot needs no extra pass to find them.
+    The offsets are given, so the pivot needs no extra pass to find them. A cohort with other offsets only keeps its row.
     """
     offsets = list(offsets)
-    grid = (cohorts.where(F.col(offset_col).isin(offsets))
-            .groupBy("cohort_month").pivot(offset_col, offsets).agg(F.first(value_col)))
-    return (cohorts.select("cohort_month").distinct()
-            .join(grid, on="cohort_month", how="left")
+    return (cohorts.groupBy("cohort_month").pivot(offset_col, offsets).agg(F.first(value_col))
             .select("cohort_month", *[F.col(str(k)).cast("double").alias(f"m_{k}") for k in offsets])
             .orderBy("cohort_month"))

@@ -4,7 +4,7 @@ import math
 
 import pytest
 
-from clickpath.operators import attribution, identity, products, propensity, sessions, staging
+from clickpath.operators import attribution, cohorts, identity, products, propensity, sessions, staging
 from clickpath.plans import report_sql, reports
 from compare import compare
 from conftest import data_root
@@ -84,3 +84,10 @@ def test_propensity_ranks_purchasers_first(spark):
     assert len(bought) >= 50 and all(0 <= r.purchase_probability <= 1 for r in rows)
     ahead = sum((b > o) + (b == o) / 2 for b in bought for o in other)
     assert ahead >= 0.8 * len(bought) * len(other)
+
+
+def test_matrix_keeps_cohorts_without_cells(spark):
+    cells = spark.createDataFrame([("2024-01", 0, 1.0), ("2024-01", 2, 0.5), ("2024-02", 7, 0.1)],
+                                  "cohort_month string, month int, rate double")
+    grid = cohorts.cohort_matrix(cells, "month", "rate", range(3)).collect()
+    assert list(map(tuple, grid)) == [("2024-01", 1.0, None, 0.5), ("2024-02", None, None, None)]
