@@ -1,10 +1,11 @@
 """Main text of web pages by composite text density.
 
 Every DOM node gets its link-adjusted characters per tag. The density sum of a
-node adds up its children's densities; the node with the largest sum lies in
-the main text. The smallest density on the path from the body to that node is
-the page's threshold: the highest node under the body that reaches it and
-holds that node is taken, so a heading beside the paragraphs stays with them.
+node adds up its children's densities; the node with the largest sum holds the
+main text, and so does the <article> around it. What stands beside it, on every
+level up to the body, is taken only if it holds a density sum that is a fair share
+of the largest, or if it is a paragraph, a heading of the text or lies between such
+parts. Blocks of links beside the text are left out.
 """
 
 from __future__ import annotations
@@ -29,6 +30,12 @@ DROPPED_NAMES = set("ad ads advert advertisement adverts advertising banner brea
                     "complementary contentinfo consent cookie cookies disqus footer login menu modal nav navbar "
                     "navigation newsletter notice notices popup promo related reply replies share sharing sidebar "
                     "social sponsor sponsored subscribe widget".split())
+#: Words before a name that tell of a page's layout, not of what the element is.
+LAYOUT_WORDS = set("has with without no not is show hide".split())
+HEADINGS = set("h1 h2 h3 h4 h5 h6 hgroup".split())
+PARAGRAPHS = set("p pre blockquote".split())
+#: Least part of the largest density sum that text beside the main text must have to belong to it.
+LEAST_SHARE = 1 / 3
 #: Open elements that a new element of the given kind ends.
 BLOCKS = set("address article aside blockquote center details div dl fieldset figure footer form h1 h2 h3 h4 h5 h6 "
              "header hr main menu nav ol p pre section table ul".split())
@@ -38,20 +45,23 @@ SCOPES = set("html body table ul ol dl article section div td th main nav aside
 
 
 class Node:
-    __slots__ = ("tag", "parent", "children", "dropped", "chars", "link_chars", "tags", "link_tags")
+    __slots__ = ("tag", "parent", "children", "dropped", "aside", "chars", "link_chars", "tags", "link_tags")
 
-    def __init__(self, tag: str, parent: "Node | None", dropped: bool = False):
-        self.tag, self.parent, self.children, self.dropped = tag, parent, [], dropped
+    def __init__(self, tag: str, parent: "Node | None", dropped: bool = False, aside: bool = False):
+        self.tag, self.parent, self.children, self.dropped, self.aside = tag, parent, [], dropped, aside
         self.chars = self.link_chars = self.tags = self.link_tags = 0
 
 
-def _is_dropped(tag: str, attributes: str) -> bool:
+def _judge_names(tag: str, attributes: str) -> tuple[bool, bool]:
+    """Whether an element is dropped, and whether it is when it stands beside the main text (`left-sidebar`)."""
     if tag in DROPPED:
-        return True
+        return True, True
     if tag in ("html", "body", "article", "main") or "=" not in attributes:
-        return False
+        return False, False
     names = " ".join(filter(None, (x for m in ATTRIBUTE.findall(attributes) for x in m))).lower()
-    return any(name in DROPPED_NAMES or name.split("-")[0].split("_")[0] in DROPPED_NAMES for name in names.split())
+    parts = [name.replace("_", "-").split("-") for name in names.split()]
+    return (any(p[0] in DROPPED_NAMES for p in parts),
+            any(p[-1] in DROPPED_NAMES and LAYOUT_WORDS.isdisjoint(p) for p in parts))
 
 
 def parse(html: str) -> Node:
@@ -83,7 +93,8 @@ def parse(html: str) -> Node:
                 above = above.parent
             if above.tag in ended:
                 node = above.parent
-        child = Node(tag, node, node.dropped or _is_dropped(tag, attributes))
+        dropped, aside = _judge_names(tag, attributes)
+        child = Node(tag, node, node.dropped or dropped, aside)
         node.children.append(child)
         if tag in RAW:
             close = re.compile(rf"</{re.escape(tag)}(?=[\s/>]|\Z)[^>]*>?", re.I).search(html, at)
@@ -139,20 +150,82 @@ def text_of(root: Node) -> str:
     return " ".join("".join(parts).split())
 
 
+def _items(node: Node) -> list[list[Node | str]]:
+    """The children that hold text: each block by itself, running text with its inline elements together."""
+    items, running = [], False
+    for c in node.children:
+        inline = isinstance(c, str) or c.tag in INLINE
+        if c.strip() if isinstance(c, str) else c.chars and not c.dropped:
+            if inline and running:
+                items[-1].append(c)
+            else:
+                items.append([c])
+            running = inline
+        elif not inline:
+            running = False
+    return items
+
+
+def _is_links(item: list[Node | str]) -> bool:
+    """True for several links with little text besides."""
+    nodes = [c for c in item if isinstance(c, Node)]
+    chars = sum(c.chars if isinstance(c, Node) else len(c.strip()) for c in item)
+    return sum(c.link_tags for c in nodes) > 1 and 2 * sum(c.link_chars for c in nodes) > chars
+
+
+def _heading(node: Node | str) -> str | None:
+    """Tag of the heading that the node is or that is all it holds."""
+    while isinstance(node, Node) and node.tag not in HEADINGS:
+        items = _items(node)
+        node = items[0][0] if len(items) == 1 and len(items[0]) == 1 else ""
+    return node.tag if isinstance(node, Node) else None
+
+
+def _leave_out_surroundings(level: Node, inner: Node | None, weights: dict[int, float], least: float) -> None:
+    """Drop the children of `level` that do not belong to the main text, which lies in `inner` or in several of them."""
+    items = _items(level)
+    outside = [i[0] is not inner and (_is_links(i) or isinstance(i[0], Node) and i[0].aside) for i in items]
+    headings = [_heading(i[0]) if len(i) == 1 and i[0] is not inner else None for i in items]
+    belongs = [n for n, i in enumerate(items) if i[0] is inner or not outside[n] and not headings[n] and (
+        isinstance(i[0], str) or i[0].tag in INLINE or i[0].tag in PARAGRAPHS or weights[id(i[0])] >= least)]
+    if all(outside):
+        return
+    first, last = (belongs[0], belongs[-1]) if belongs else (0, len(items) - 1)
+    # The text begins with its heading: the one right before it, or a page heading with a line or two in between.
+    first = next((n for n in range(first - 1, -1, -1) if headings[n] == "h1" or headings[n] and n == first - 1), first)
+    left_out = {id(c) for n, item in enumerate(items) if outside[n] or not first <= n <= last for c in item}
+    level.children = [" " if id(c) in left_out else c for c in level.children]
+
+
 def main_text(html: str | None) -> str:
     nodes = _in_order(parse(html or ""))
     _measure(nodes)
     body = next((n for n in nodes if n.tag == "body"), nodes[0])
     densities = {id(n): density(n, body) for n in nodes}
-    sums = [(sum(densities[id(c)] for c in n.children if isinstance(c, Node) and not c.dropped), n) for n in nodes]
-    best = max(sums, key=lambda s: s[0])
-    if not best[0]:
+    sums = {id(n): sum(densities[id(c)] for c in n.children if isinstance(c, Node) and not c.dropped) for n in nodes}
+    inside = _in_order(body)
+    best = max(inside, key=lambda n: sums[id(n)])
+    if not sums[id(best)]:
         return text_of(body)
-    path = [best[1]]
-    while path[-1] is not body and path[-1].parent is not None:
+    path = [best]
+    while path[-1] is not body:
         path.append(path[-1].parent)
-    threshold = min(densities[id(n)] for n in path)
-    return text_of(next(n for n in reversed(path) if densities[id(n)] >= threshold))
+    start = next((n for n, node in enumerate(path) if node.tag == "article"), 0)
+    weights: dict[int, float] = {}
+    for n in reversed(inside):
+        parts = (weights[id(c)] for c in n.children if isinstance(c, Node) and not c.dropped)
+        weights[id(n)] = max(densities[id(n)], sums[id(n)], *parts)
+    least = LEAST_SHARE * sums[id(best)]
+    whole = body
+    while whole.tag != "article" and len(items := _items(whole)) == 1 and isinstance(items[0][0], Node) and len(items[0]) == 1:
+        whole = items[0][0]
+    if whole not in path[start:]:
+        return text_of(body)
+    if path[start] is whole and whole.tag != "article":
+        _leave_out_surroundings(whole, None, weights, least)
+    for inner, level in zip(path[start:], path[start + 1:]):
+        _leave_out_surroundings(level, inner, weights, least)
+    return text_of(body)
 
 
 def extract_main_text(pages: DataFrame, html_col: str = "html", out: str = "main_text") -> DataFrame:

@@ -21,6 +21,25 @@ def test_main_text_leaves_out_the_rest_of_the_page(spark):
     assert found[:9] == [html.main_text(PAGE), "", "", "<", "plain text", "a b", "", "", " ".join(["open"] * 3000)]
 
 
+TEXT = """<h1>Bridges</h1><p>The old bridge was closed in spring, as two of its pillars had moved.</p>
+<p>Work on the new one begins <a href=/y>next year</a> and takes about ten months.</p>"""
+AROUND = """<div class="main-nav"><a href=/>Home</a> <a href=/n>News</a> <a href=/c>Contact</a></div>
+<div class="left-sidebar"><p>Our paper has been printed in this town for more than ninety years.</p></div>%s
+<div><a href=/1>Ten towns to see</a><a href=/2>What to eat in June</a></div><div class="below">Printed by us.</div>
+<div class="post-comments"><p>I crossed that bridge every day when I was a child.</p></div>
+<div class="site-footer">All rights reserved.</div>"""
+
+
+@pytest.mark.parametrize("around", ["<body>%s</body>", "<body><div id=page><div>%s</div></div></body>"])
+@pytest.mark.parametrize("text", ["%s", "<div>%s</div>", "<article>%s</article>", "<div><section>%s</section></div>"])
+def test_density_tells_the_main_text_from_what_surrounds_it(around, text):
+    expected = ("Bridges The old bridge was closed in spring, as two of its pillars had moved. "
+                "Work on the new one begins next year and takes about ten months.")
+    assert html.main_text(around % (AROUND % (text % TEXT))) == expected
+    twice = f"<section>{TEXT}</section><section>{TEXT}</section>"
+    assert html.main_text(around % (AROUND % (text % twice))) == f"{expected} {expected}"
+
+
 def plain_verdict(host, path, rules):
     fits = [(len(h + p), len(h), h + p, v) for h, p, v in rules
             if (host == h or host.endswith("." + h)) and path.startswith(p)]
