@@ -24,7 +24,7 @@ VOID = set("area base br col embed hr img input link meta param source track wbr
 RAW = set("script style textarea title xmp iframe noframes noembed".split())
 INLINE = set("a abbr b bdi bdo big cite code data del dfn em font i ins kbd mark q s samp small span strike strong sub "
              "sup time tt u var wbr".split())
-DROPPED = set("script style noscript template head title nav header footer aside form button select textarea input "
+DROPPED = set("script style noscript template head title nav header footer aside button select textarea input "
               "iframe object svg canvas noframes noembed dialog menu xmp".split())
 DROPPED_NAMES = set("ad ads advert advertisement adverts advertising banner breadcrumb breadcrumbs comment comments "
                     "complementary contentinfo consent cookie cookies disqus footer login menu modal nav navbar "
@@ -116,6 +116,7 @@ def _in_order(root: Node) -> list[Node]:
 
 def _measure(nodes: list[Node]) -> None:
     for node in reversed(nodes):
+        node.tags = node.link_chars = node.link_tags = 0
         node.chars = sum(len(c.strip()) for c in node.children if isinstance(c, str))
         for c in node.children:
             if isinstance(c, Node) and not c.dropped:
@@ -127,6 +128,26 @@ def _measure(nodes: list[Node]) -> None:
             node.link_chars, node.link_tags = node.chars, node.tags
 
 
+def _without_forms(root: Node, nodes: list[Node]) -> list[Node]:
+    """Drop the labels of forms, and whole forms but those with an article or most of the page's text in them."""
+    in_forms, with_article = set(), set()
+    for node in nodes:
+        if node.tag == "form" or id(node.parent) in in_forms:
+            in_forms.add(id(node))
+            node.dropped = node.tag == "label"
+        above = node if node.tag == "article" else None
+        while above is not None and id(above) not in with_article:
+            with_article.add(id(above))
+            above = above.parent
+    if in_forms:
+        nodes = _in_order(root)
+        _measure(nodes)
+        for node in nodes:
+            node.dropped = node.tag == "form" and id(node) not in with_article and 2 * node.chars <= root.chars
+        nodes = _in_order(root)
+    return nodes
+
+
 def density(node: Node, body: Node) -> float:
     """Characters per tag, lowered for nodes whose text stands in links more than the page's does."""
     if not node.chars:
@@ -198,7 +219,8 @@ def _leave_out_surroundings(level: Node, inner: Node | None, weights: dict[int,
 
 
 def main_text(html: str | None) -> str:
-    nodes = _in_order(parse(html or ""))
+    root = parse(html or "")
+    nodes = _without_forms(root, _in_order(root))
     _measure(nodes)
     body = next((n for n in nodes if n.tag == "body"), nodes[0])
     densities = {id(n): density(n, body) for n in nodes}

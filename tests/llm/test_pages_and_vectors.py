@@ -40,6 +40,15 @@ def test_density_tells_the_main_text_from_what_surrounds_it(around, text):
     assert html.main_text(around % (AROUND % (text % twice))) == f"{expected} {expected}"
 
 
+def test_a_form_around_the_page_keeps_its_text():
+    search = "<form><label>Search for</label> <input> in all years</form>"
+    text = html.main_text(f"<body><div>{TEXT}</div></body>")
+    assert html.main_text(f"<body>{search}<div>{TEXT}</div></body>") == text != ""
+    controls = "<label>Your name</label><input><button>Send</button>"
+    assert html.main_text(f"<body><form action=/>{controls}<div>{TEXT}</div></form></body>") == text
+    assert html.main_text(f"<body><form><article>{TEXT}</article>{controls}</form></body>") == text
+
+
 def plain_verdict(host, path, rules):
     fits = [(len(h + p), len(h), h + p, v) for h, p, v in rules
             if (host == h or host.endswith("." + h)) and path.startswith(p)]
