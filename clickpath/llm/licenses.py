@@ -1,8 +1,9 @@
 """Licence scan of a file tree: TF-IDF cosine to licence templates, then inheritance from the nearest directory.
 
-A file's licence statement is the whole text of a licence file (LICENSE,
-COPYING, ...), or all lines of another file that speak of licences or
-copyright. Statements and templates become sparse word vectors that meet in a
+A licence file (LICENSE, COPYING, ...) is compared as a whole. In other files
+every comment block, paragraph, sentence and line that speaks of licences or
+copyright is a statement of its own, so neither line breaks nor the text around
+it hide it; the most similar one counts. Statements and templates become sparse word vectors that meet in a
 join on words, so only words that a template has are ever joined. A file
 without a statement of its own inherits from the nearest directory above it
 that holds a licence file.
@@ -10,12 +11,19 @@ that holds a licence file.
 
 from __future__ import annotations
 
+import re
+
+import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 MIN_COSINE = 0.5
 LICENSE_FILE = r"(?i)^(un)?licen[cs]e|^copying|^notice"
-STATEMENT_LINE = r"(?i)licen[cs]|copyright|spdx|released under|public domain"
+KEYWORD = r"(?i)licen[cs]|copyright|spdx|released\s+under|public\s+domain"
+SPEAKS_OF_LICENSES = re.compile(KEYWORD)
+COMMENT_MARK = re.compile(r"\s*(?:#+|//+|/?\*+/?|--+|;+|%+|<!--|\(\*|dnl\b|rem\b)\s?", re.I)
+#: A statement inside a long sentence is looked for in so many words before and after a keyword.
+WORDS_BEFORE, WORDS_AFTER = 3, 8
 
 # Licence notices as their publishers word them, one or more per licence.
 TEMPLATES = [
@@ -43,6 +51,36 @@ TEMPLATES = [
 ]
 
 
+def find_statements(text: str) -> list[str]:
+    """Every part of a text that may be a licence statement, from whole comment blocks down to a few words."""
+    blocks, paragraphs, lines, was_comment = [[]], [[]], [], None
+    for line in text.splitlines():
+        mark = COMMENT_MARK.match(line)
+        words = line[mark.end():].strip() if mark else line.strip()
+        if not line.strip() or bool(mark) != was_comment:
+            blocks.append([])
+            paragraphs.append([])
+        was_comment = bool(mark)
+        if words:
+            blocks[-1].append(words)
+            paragraphs[-1].append(words)
+            lines.append(words)
+        else:
+            paragraphs.append([])
+    speaking = [p for p in map(" ".join, paragraphs) if SPEAKS_OF_LICENSES.search(p)]
+    sentences = [s for p in speaking for s in re.split(r"(?<=[.!?;])\s+", p)]
+    lines = [line for line in lines if SPEAKS_OF_LICENSES.search(line)]
+    near = []
+    for sentence in sentences:
+        for found in SPEAKS_OF_LICENSES.finditer(sentence):
+            # Words are cut from a stretch that holds them, so that a long sentence isn't split once per keyword.
+            before = sentence[max(0, found.start() - 100):found.start()].split(" ")
+            after = sentence[found.start():found.start() + 300].split(" ")
+            near.append(" ".join(before[-WORDS_BEFORE - 1:]) + " ".join(after[:WORDS_AFTER]))
+    parts = [*map(" ".join, blocks), *speaking, " ".join(speaking), *sentences, *lines, " ".join(lines), *near]
+    return list(dict.fromkeys(p for p in parts if SPEAKS_OF_LICENSES.search(p)))
+
+
 def _words(text: Column) -> Column:
     return F.filter(F.split(F.lower(text), r"[^\p{L}\p{N}]+"), lambda w: w != "")
 
@@ -70,9 +108,12 @@ def match_statements(statements: DataFrame, templates: list[tuple[str, str]], mi
     texts = _weighted(statements, ["statement_key"], idf, 1.0)
     cosines = (texts.join(F.broadcast(rare), "word").groupBy("statement_key", "template", "license")
                .agg((F.sum(F.col("weight") * F.col("w2")) / F.first(F.col("norm") * F.col("n2"))).alias("cosine")))
+    return _most_similar(cosines.where(F.col("cosine") >= min_cosine))
+
+
+def _most_similar(found: DataFrame) -> DataFrame:
     best = F.min_by(F.struct("license", "cosine"), F.struct(-F.round("cosine", 9), "license"))
-    return (cosines.where(F.col("cosine") >= min_cosine).groupBy("statement_key").agg(best.alias("best"))
-            .select("statement_key", "best.*"))
+    return found.groupBy("statement_key").agg(best.alias("best")).select("statement_key", "best.*")
 
 
 def scan_licenses(files: DataFrame, path_col: str = "path", text_col: str = "text",
@@ -84,19 +125,30 @@ def scan_licenses(files: DataFrame, path_col: str = "path", text_col: str = "tex
     alphabetically first with a known licence counts. A statement that resembles no template counts as none.
     NULL texts are empty. Repeated rows come back as often as they went in.
     """
+
+    @F.pandas_udf("array<string>")
+    def statements(texts: pd.Series) -> pd.Series:
+        return pd.Series([find_statements(t) if t else [] for t in texts], dtype=object)
+
     name = F.element_at(F.split(F.col(path_col), "/"), -1)
-    lines = F.array_join(F.filter(F.split(text_col, "\n"), lambda line: line.rlike(STATEMENT_LINE)), "\n")
+    is_license, text = F.coalesce(name.rlike(LICENSE_FILE), F.lit(False)), F.col(text_col)
+    # Most files never speak of licences: their texts aren't handed to Python.
+    inside = statements(F.when(~is_license & text.rlike(KEYWORD), text))
     rows = files.where(F.col(path_col).isNotNull()).select(
-        F.col(path_col).alias("path"), name.rlike(LICENSE_FILE).alias("is_license"),
-        F.coalesce(F.when(name.rlike(LICENSE_FILE), F.col(text_col)).otherwise(lines), F.lit("")).alias("statement"))
+        F.col(path_col).alias("path"), is_license.alias("is_license"),
+        F.when(is_license & (text != ""), F.array(text)).otherwise(inside).alias("statements"))
     rows = rows.withColumns({"directory": F.regexp_replace("path", "/?[^/]*$", ""),
-                             "statement_key": F.when(F.col("statement") != "", F.sha2("statement", 256))})
-    # Most statements are the same few sentences: each different one is compared once.
-    different = rows.where("statement_key is not null").groupBy("statement_key").agg(F.first("statement").alias("statement"))
-    matched = match_statements(different, templates, min_cosine)
+                             "statement_key": F.when(
+                                 F.size("statements") > 0, F.sha2(F.array_join("statements", "\n"), 256))})
+    # Many files have the same statements: each different set is compared once.
+    different = rows.where("statement_key is not null").groupBy("statement_key").agg(F.first("statements").alias("all"))
+    each = (different.select("statement_key", F.posexplode("all").alias("n", "statement"))
+            .withColumn("statement_key", F.concat_ws("/", "statement_key", "n")))
+    matched = _most_similar(match_statements(each, templates, min_cosine)
+                            .withColumn("statement_key", F.substring_index("statement_key", "/", 1)))
     # Most files have no statement; their path stands in for the key, matches nothing and spreads them over all tasks.
     spread = F.coalesce("statement_key", F.concat(F.lit("/"), "path"))
-    own = rows.drop("statement").withColumn("statement_key", spread).join(matched, "statement_key", "left")
+    own = rows.drop("statements").withColumn("statement_key", spread).join(matched, "statement_key", "left")
 
     by_directory = (own.where("is_license and license is not null").groupBy("directory")
                     .agg(F.min(F.struct("path", "license", "cosine")).alias("source")))

@@ -3,6 +3,7 @@
 import hashlib
 import os
 import random
+import textwrap
 
 import numpy as np
 import pytest
@@ -191,3 +192,28 @@ def test_licences_come_from_the_text_or_the_nearest_directory(spark):
         *[("a/b/c/y.py", "GPL-3.0", "inherited", "a/b/COPYING")] * 2, ("a/b/z.py", "Apache-2.0", "header", None),
         ("a/bc/w.py", "MIT", "inherited", "LICENSE"), ("q/LICENSE", "MIT", "inherited", "LICENSE")], key=str) or got
     assert len(found) == len(files) - 1
+
+
+def test_statements_are_found_in_wrapped_headers_and_long_lines(spark):
+    mit = """Copyright (c) 2020 The Authors
+
+Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated documentation
+files (the "Software"), to deal in the Software without restriction, including without limitation the rights to use, copy,
+modify, merge, publish, distribute, sublicense, and/or sell copies of the Software, and to permit persons to whom the
+Software is furnished to do so, subject to the following conditions:
+
+The above copyright notice and this permission notice shall be included in all copies or substantial portions of the
+Software.
+
+THE SOFTWARE IS PROVIDED "AS IS", WITHOUT WARRANTY OF ANY KIND, EXPRESS OR IMPLIED."""
+    wrapped = "\n".join(line for p in mit.split("\n\n") for line in [*textwrap.wrap(p, 76), ""])
+    apache, released = "Licensed under the Apache License, Version 2.0.", "Released under the MIT License."
+    files = {"hash.py": (textwrap.indent(wrapped, "# ", lambda line: True) + "import os\n" + sentence(1), "MIT"),
+             "star.c": ("/*\n" + textwrap.indent(wrapped, " * ", lambda line: True) + " */\nint x;", "MIT"),
+             "plain.txt": (sentence(2) + "\n\n" + wrapped + "\n" + sentence(3), "MIT"),
+             "apache.txt": (f"{sentence(4)}. {apache} {sentence(5)}", "Apache-2.0"),
+             "released.txt": (f"{sentence(6)}. {released} {sentence(7)}", "MIT"),
+             "no_stop.txt": (f"{sentence(8)} {apache[:-1]} {sentence(9)}", "Apache-2.0"),
+             "none.txt": ("The driver lost her licence. " + sentence(10), None)}
+    found = licenses.scan_licenses(spark.createDataFrame([(k, t) for k, (t, _) in files.items()], "path string, text string"))
+    assert {r["path"]: r["license"] for r in found.collect()} == {k: name for k, (_, name) in files.items()}
