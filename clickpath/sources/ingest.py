@@ -9,7 +9,10 @@ export days are merged in batches: rows whose id is already stored are left
 out, copies inside the batch collapse, and the batch is committed as its own
 folder before its days are recorded in the merge log. Copies of an event are
 identical, export day included, so the lookup of stored ids only reads the
-stored partitions of the days being merged. Rerunning or restarting after a
+stored partitions of the days being merged. The log holds how many rows a day
+had and a sum over their ids, so a day that gets more events later, as rows
+without an export day do all the time, is merged again. Events stay stored when
+the export no longer has them. Rerunning or restarting after a
 stop repeats no row: a batch that committed without its log entry is simply
 merged again and adds nothing.
 """
@@ -18,7 +21,7 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from clickpath.sources import store
@@ -26,6 +29,7 @@ from clickpath.sources.events import RAW_EVENT_SCHEMA
 
 # Validation rules in the order they are checked; a row gets the first it fails.
 RULES = ["missing_device", "missing_name", "bad_date", "negative_revenue", "purchase_without_transaction"]
+DAY_SCHEMA = "event_date string, n_rows long, id_sum decimal(30,0)"
 
 
 def valid_export_day(day: Column) -> Column:
@@ -75,10 +79,11 @@ class EventMerge:
         self.log = f"{self.root}/merged_days"
 
     def merged_days(self) -> DataFrame:
+        """(event_date, n_rows, id_sum) of every merged state of a day; both are NULL where only the day was logged."""
         versions = store.finished_versions(self.spark, self.log)
         if not versions:
-            return self.spark.createDataFrame([], "event_date string, is_null boolean")
-        return self.spark.read.schema("event_date string, is_null boolean").parquet(*versions)
+            return self.spark.createDataFrame([], DAY_SCHEMA)
+        return self.spark.read.schema(DAY_SCHEMA).parquet(*versions)
 
     def stored(self) -> DataFrame:
         versions = store.finished_versions(self.spark, self.table)
@@ -88,50 +93,43 @@ class EventMerge:
                  for v in versions]
         return reduce(DataFrame.unionByName, parts)
 
-    def pending(self, raw: DataFrame) -> DataFrame:
-        """Raw rows of export days not yet recorded as merged (NULL day is a day of its own)."""
-        done = self.merged_days()
-        keyed = raw.withColumn("_is_null", F.col("event_date").isNull()) \
-            .withColumn("_day", F.coalesce("event_date", F.lit("")))
-        done = done.select(F.coalesce("event_date", F.lit("")).alias("_day"), F.col("is_null").alias("_is_null"))
-        return keyed.join(done, on=["_day", "_is_null"], how="left_anti").drop("_day", "_is_null")
+    def pending(self, raw: DataFrame) -> list[Row]:
+        """Export days whose rows are not those recorded as merged, in ascending order, the NULL day last.
+
+        The listed days are bounded metadata (one row per day).
+        """
+        days = raw.groupBy("event_date").agg(
+            F.count(F.lit(1)).alias("n_rows"), F.sum(F.xxhash64("event_id").cast("decimal(20,0)")).alias("id_sum"))
+        done = {tuple(r) for r in self.merged_days().distinct().collect()}
+        return sorted((r for r in days.collect() if tuple(r) not in done),
+                      key=lambda r: (r["event_date"] is None, r["event_date"] or ""))
 
     def merge(self, raw: DataFrame, days: list | None = None) -> int:
-        """Merge pending days (or the given subset) in one batch; returns the number of days merged.
+        """Merge pending days (or the given subset) in one batch; returns the number of days merged."""
+        return self._merge_days(raw, [r for r in self.pending(raw) if days is None or r["event_date"] in days])
 
-        The listed export days are bounded metadata (one value per day).
-        """
-        batch = self.pending(raw)
-        if days is not None:
-            wanted = [d for d in days if d is not None]
-            cond = F.col("event_date").isin(wanted) if wanted else F.lit(False)
-            if any(d is None for d in days):
-                cond = cond | F.col("event_date").isNull()
-            batch = batch.where(cond)
-        batch_days = [r["event_date"] for r in batch.select("event_date").distinct().collect()]
-        if not batch_days:
+    def _merge_days(self, raw: DataFrame, pending: list[Row]) -> int:
+        if not pending:
             return 0
+        batch_days = [r["event_date"] for r in pending]
         stored = self.stored()
         non_null = [d for d in batch_days if d is not None]
         same_days = F.col("event_date").isin(non_null) if non_null else F.lit(False)
         if any(d is None for d in batch_days):
             same_days = same_days | F.col("event_date").isNull()
-        known_ids = stored.where(same_days).select("event_id")
-        new_rows = (batch.dropDuplicates(["event_id"])
-                    .join(known_ids, on="event_id", how="left_anti"))
+        known_ids = stored.where(same_days).select(F.col("event_id").alias("_known_id"))
+        new_rows = (raw.where(same_days).dropDuplicates(["event_id"])
+                    .join(known_ids, F.col("event_id").eqNullSafe(F.col("_known_id")), "left_anti"))
         run_id = store.new_run_id()
         # One file per day, or a few for a very large one.
         store.write_version(new_rows.hint("rebalance", "event_date"), self.table, run_id, partition_by=["event_date"])
-        log_rows = self.spark.createDataFrame([(d, d is None) for d in batch_days],
-                                              "event_date string, is_null boolean")
-        store.write_version(log_rows, self.log, run_id)
+        store.write_version(self.spark.createDataFrame(pending, DAY_SCHEMA), self.log, run_id)
         return len(batch_days)
 
     def merge_by_day(self, raw: DataFrame, days_per_batch: int = 180) -> int:
         """Merge all pending days in ascending order (NULL last), `days_per_batch` days per commit."""
-        days = sorted((r["event_date"] for r in self.pending(raw).select("event_date").distinct().collect()),
-                      key=lambda d: (d is None, d or ""))
+        pending = self.pending(raw)
         merged = 0
-        for start in range(0, len(days), days_per_batch):
-            merged += self.merge(raw, days[start:start + days_per_batch])
+        for start in range(0, len(pending), days_per_batch):
+            merged += self._merge_days(raw, pending[start:start + days_per_batch])
         return merged

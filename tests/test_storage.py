@@ -98,6 +98,21 @@ def test_incremental_merge_rerun_and_restart(spark, scratch, odd_dir):
     assert stored.select("event_id").distinct().count() == stored.count()
 
 
+def test_merge_takes_late_events_of_merged_days_and_of_no_day(spark, scratch, small_dir):
+    rows = jobs.Pipeline(spark, small_dir).raw.dropDuplicates(["event_id"]).orderBy("event_id").limit(6).collect()
+    schema = jobs.Pipeline(spark, small_dir).raw.schema
+
+    def export(numbers):
+        # Made-up days: even rows have none, the others share one.
+        return spark.createDataFrame([rows[n] for n in numbers], schema).withColumn(
+            "event_date", F.when(F.col("event_id").isin([rows[n]["event_id"] for n in (1, 3, 5)]), F.lit("20240105")))
+
+    merge = ingest.EventMerge(spark, scratch)
+    for numbers, days, stored in [([0, 1], 2, 2), ([0, 1], 0, 2), ([0, 1, 2, 3], 2, 4), ([4, 5], 2, 6), ([4, 5], 0, 6)]:
+        assert merge.merge_by_day(export(numbers)) == days
+        assert merge.stored().count() == merge.stored().select("event_id").distinct().count() == stored
+
+
 def test_merge_stopped_between_table_and_log_keeps_each_event_once(spark, scratch, odd_dir, monkeypatch):
     raw, write = jobs.Pipeline(spark, odd_dir).raw, store.write_version
 
