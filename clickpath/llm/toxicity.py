@@ -3,7 +3,8 @@
 Words are first mapped to classes: insult, threat, target, negation, reported
 speech, or other. Small weighted transducers then rewrite a clause's classes:
 a negated or merely quoted insult weakens, one aimed at somebody grows, and a
-threat counts only when it has a target. The transducers are composed into one
+threat counts only when the writer announces it to or about a person, or tells
+the reader to do it to themselves: the same verbs are common in harmless texts. The transducers are composed into one
 table, so each clause is read once. A text's score grows with the weights of
 its matched clauses; words outside such a clause pattern add nothing.
 
@@ -35,14 +36,20 @@ KNOWN_WORDS = 300_000
 TOKEN = re.compile(r"[^\W\d_]+|[.!?;\n\"“”«»]")
 INSULTS = "idiot idiots moron morons imbecile scumbag bastard bastards dumbass asshole arschloch connard gilipollas"
 THREATS = "kill hurt destroy strangle stab shoot umbringen töten tuer matar"
-TARGETS = "you your yourself he she him they them du dich dir euch tu toi vous tú usted ustedes"
+TARGETS = "you your he she him du dich dir euch tu toi vous tú usted ustedes"
+#: Targets of insults, but of threats too rarely: "we will destroy them" mostly speaks of things.
+MANY = "they them"
+WRITERS = "i we ich wir je nous yo nosotros"
+INTENTIONS = "will ll shall am m are re going gonna to want werde werden vais allons voy vamos a"
 NEGATIONS = "not no never isn aren without nicht kein keine nie pas jamais nunca"
 REPORTS = "said says wrote called calls reported quoted sagte schrieb nannte dit écrit dijo escribió llamó \" “ ” « »"
 CLASSES = {**dict.fromkeys(INSULTS.split(), "I"), **dict.fromkeys(THREATS.split(), "T"),
            **dict.fromkeys(TARGETS.split(), "Y"), **dict.fromkeys(NEGATIONS.split(), "N"),
-           **dict.fromkeys(REPORTS.split(), "R"), **dict.fromkeys(".!?;\n", "|")}
+           **dict.fromkeys(REPORTS.split(), "R"), **dict.fromkeys(MANY.split(), "M"),
+           **dict.fromkeys(WRITERS.split(), "W"), **dict.fromkeys(INTENTIONS.split(), "F"), "yourself": "S", "go": "G",
+           **dict.fromkeys(".!?;\n", "|")}
 OTHER = "o"
-SYMBOLS = "ITYNRo"
+SYMBOLS = "ITYNRMWFSGo"
 
 
 class Transducer(NamedTuple):
@@ -57,14 +64,21 @@ class Transducer(NamedTuple):
 
 #: An insult up to two words after a negation weakens.
 NEGATION = Transducer(3, {(0, "N"): (1, "N", 1.0), (1, "N"): (1, "N", 1.0), (2, "N"): (1, "N", 1.0),
-                          (1, "o"): (2, "o", 1.0), (1, "Y"): (2, "Y", 1.0), (1, "I"): (0, "I", 0.15),
+                          **{(1, s): (2, s, 1.0) for s in "oYMWFSG"}, (1, "I"): (0, "I", 0.15),
                           (2, "I"): (0, "I", 0.15), (1, "T"): (0, "o", 1.0), (2, "T"): (0, "o", 1.0)})
 #: After a word of reported speech or a quotation mark, the rest of the clause is somebody else's.
 REPORTED = Transducer(2, {(0, "R"): (1, "R", 1.0)} | {(1, s): (1, s, 0.2 if s in "IT" else 1.0) for s in SYMBOLS})
 #: An insult after its target grows.
-TARGET = Transducer(2, {(0, "Y"): (1, "Y", 1.0)} | {(1, s): (1, s, 1.5 if s == "I" else 1.0) for s in SYMBOLS})
-#: A threat counts, as an insult does, once its target follows.
-THREAT = Transducer(2, {(0, "T"): (1, "o", 1.0), (1, "Y"): (0, "I", 1.5)} | {(1, s): (1, s, 1.0) for s in "INRo"})
+TARGET = Transducer(2, {(0, s): (1, s, 1.0) for s in "YMS"} | {(1, s): (1, s, 1.5 if s == "I" else 1.0) for s in SYMBOLS})
+#: A threat counts, as an insult does, in "I will kill you", with at most one word before the target, in "ich werde dich
+#: töten", and in a clause that begins with "kill yourself". States: 0 beginning, 1 elsewhere, 2 writer, 3 intention,
+#: 4 threat, 5 threat and a word, 6 intention and target, 7 threat at the beginning.
+THREAT = Transducer(8, {(q, s): (1, s, 1.0) for q in range(8) for s in SYMBOLS}
+                    | {(q, "W"): (2, "W", 1.0) for q in range(8)}
+                    | {(0, "G"): (0, "G", 1.0), (0, "T"): (7, "o", 1.0), (7, "S"): (1, "I", 1.5),
+                       (2, "F"): (3, "F", 1.0), (3, "F"): (3, "F", 1.0), (3, "T"): (4, "o", 1.0), (3, "Y"): (6, "Y", 1.0),
+                       (4, "Y"): (1, "I", 1.5), (4, "o"): (5, "o", 1.0), (4, "F"): (5, "F", 1.0), (5, "Y"): (1, "I", 1.5),
+                       (6, "T"): (1, "I", 1.5)})
 
 
 def compose(first: Transducer, second: Transducer) -> Transducer:

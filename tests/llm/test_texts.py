@@ -132,6 +132,19 @@ def test_grammar_scores_clauses():
     assert score("not today. blorf") >= toxicity.THRESHOLD
 
 
+def test_harmless_texts_with_threatening_verbs_stay_clean():
+    score = toxicity.Lexicon([]).score
+    clean = ["Frost may destroy the crops before they ripen.", "Shoot the scene again when she is ready.",
+             "Too much water will kill the roots, so you should wait.", "We will destroy them after the study.",
+             "New shoes can hurt your feet.", "You may hurt yourself on the edge.", "I will never hurt you.",
+             "The storm could kill him, he thought."]
+    assert [c for c in clean if score(c)] == []
+    assert score(" ".join([sentence(1, 500) + ".", *clean] * 20)) == 0
+    # Made-up threats.
+    for threat in ("I will kill you", "we're going to hurt your family", "Ich werde dich umbringen", "go kill yourself"):
+        assert score(f"{sentence(2)}. {threat}!") >= toxicity.THRESHOLD, threat
+
+
 def test_insults_are_learned_from_labels(spark):
     rows = [(i, sentence(i) + (" blorf" if i % 4 == 0 else ""), int(i % 4 == 0)) for i in range(200)]
     docs = spark.createDataFrame(rows, "doc_id long, text string, toxic int")
