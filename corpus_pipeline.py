@@ -26,6 +26,8 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame
 def drop_unknown_language(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Documents whose language can be told: their text has letters."""
     model = language.fit(docs.where(~jobs.held_out()))
+    if not model.languages:  # nothing to learn from, and every text would be of unknown language
+        return docs.where(F.col("text").rlike(r"\p{L}"))
     found = language.with_language(docs, model, lang="_lang", score="_score")
     return found.where(F.col("_lang") != language.UNKNOWN).drop("_lang", "_score")
 

@@ -10,6 +10,7 @@ import pytest
 import xxhash
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from clickpath.llm import bpe, language, licenses, mixing, simhash, toxicity
 
 WORDS = "river stone green walks under seven bright window letter mountain quiet paper yellow engine silver".split()
@@ -119,6 +120,12 @@ def test_language_of_known_unseen_and_empty_texts(spark):
     assert {r["lang_pred"] for r in language.with_language(docs, nothing).collect()} == {"und"}
 
 
+def test_texts_with_letters_stay_when_no_language_is_known(spark):
+    rows = [(1, "some words", None), (2, "12 !", None), (3, None, None)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+    assert [r["doc_id"] for r in corpus_pipeline.drop_unknown_language(spark, docs, "").collect()] == [1]
+
+
 # --- toxicity: insults are made up for the test ----------------------------------------------------------------------
 
 def test_grammar_scores_clauses():
