@@ -12,7 +12,9 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from clickpath.llm import bpe, html, language, mixing, simhash, topk, toxicity, urls, vectors
+from clickpath.llm import (alignment, bpe, html, language, mixing, phrases, quality, simhash, topk, toxicity, urls,
+                           vectors)
+from clickpath.llm.batches import stored
 
 HOST_RULES = [("com", "/", "allow"), ("example.com", "/en/", "block"), ("www.example.com", "/en/", "allow"),
               ("net", "/es/", "block"), ("net", "/fr/", "block")]
@@ -93,3 +95,28 @@ def encode_with_digests(docs: DataFrame, tokenizer_dir: str | None = None) -> Da
     return encoded.select("doc_id", (F.octet_length("ids") / 4).cast("long").alias("n_tokens"),
                           F.sha2("ids", 256).alias("ids_sha256"),
                           F.sha2(F.col("decoded").cast("binary"), 256).alias("decoded_sha256"))
+
+
+def aligned_tokenizers(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """How the tokens of two tokenizers overlap in every document, and how common their linked pairs are."""
+    folder = tokenizer_dir or os.environ["TOKENIZER_DIR"]
+    tokenizers = [alignment.read_tokenizer(os.path.join(folder, name)) for name in ("byte_bpe_50k.json", "piece_bpe_32k.model")]
+    digest = F.when(F.col("groups") == "", "").otherwise(F.sha2("groups", 256))
+    aligned = alignment.align(_read(spark, data_dir, "documents"), *tokenizers).withColumn("groups", digest)
+    counted = alignment.with_link_counts(stored(aligned), "groups")
+    return counted.select("doc_id", "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum",
+                          F.col("groups").alias("groups_sha256"))
+
+
+def judged_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Counts of every document that the quality rules look at, and their verdict."""
+    judged = quality.with_quality(_read(spark, data_dir, "documents").select("doc_id", "text"))
+    words, again = F.col("quality.n_words"), F.col("quality.n_repeat_words")
+    failed = (words < 10) | (100 * again > 20 * words)
+    return judged.select("doc_id", *[f"quality.{c}" for c in ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")],
+                         failed.alias("base_failed"), (F.col("kept") & ~failed).alias("kept"), "broken_rules")
+
+
+def strongest_phrases(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 2000 strongest collocations of every language."""
+    return phrases.collocations(_read(spark, data_dir, "documents"))
