@@ -100,7 +100,9 @@ def count_phrases(texts: DataFrame, min_count: int) -> DataFrame:
             names = np.array([None, *(w.decode() for w in words[1:])], object)
             yield pd.DataFrame({"lang": lang, **{c: names[counted[c]] for c in columns}, "times": counted["times"]})
 
-    counted = texts.mapInPandas(windows, f"lang string, {', '.join(c + ' string' for c in columns)}, times long")
+    # Added up over all tasks first: the ROLLUP then repeats each different window for every length, not each task's.
+    counted = (texts.mapInPandas(windows, f"lang string, {', '.join(c + ' string' for c in columns)}, times long")
+               .groupBy("lang", *columns).agg(F.sum("times").alias("times")))
     rolled = texts.sparkSession.sql(
         f"SELECT lang, array_compact(array({', '.join(columns)})) AS words, {WORDS} - bit_count(grouping_id()) AS depth, "
         f"sum(times) AS times FROM {{counted}} GROUP BY lang, ROLLUP ({', '.join(columns)})", counted=counted)

@@ -38,7 +38,7 @@ def test_rules_bound_measures(spark):
     clean = "It was a long day for the people of the town, and nobody had an answer to it. " \
             "They went from house to house with lamps and asked whether the river would rise again. " \
             "By midnight most of them were in bed, as the rain had stopped at last."
-    lines = "\n".join(f"- item{n} costs {n * 7} euros" for n in range(20))
+    lines = "\n".join(f"- item{n} costs {n * 7} euros" for n in range(15))
     texts = {"clean": clean, "short": "Too short.", "symbols": clean.replace(" ", " # "), "shouted": clean.replace(" ", "!! "),
              "again": "buy it now for less " * 9, "list": lines, "no words": None}
     docs = spark.createDataFrame(list(texts.items()), "name string, text string")
