@@ -47,8 +47,8 @@ def in_sessions(purchases: DataFrame, sessions: DataFrame) -> DataFrame:
             .where((F.col("_s") <= F.col("_t")) & (F.col("_t") <= F.col("_e"))))
 
 
-def daily_channel_revenue(staged: DataFrame, sessions: DataFrame) -> DataFrame:
-    """Daily revenue and orders per entry channel of the session each purchase belongs to.
+def purchases_with_channel(staged: DataFrame, sessions: DataFrame) -> DataFrame:
+    """Purchase hits with the entry channel of the session each belongs to.
 
     A device's sessions are disjoint time intervals, so a purchase belongs to
     the session whose [start, end] contains it. That range join is done as an
@@ -58,7 +58,7 @@ def daily_channel_revenue(staged: DataFrame, sessions: DataFrame) -> DataFrame:
     that device's single session group.
     """
     purchases = (purchase_events(staged)
-                 .select("anonymous_id", "transaction_id", "purchase_revenue",
+                 .select("anonymous_id", "transaction_id", "purchase_revenue", "device_category", "country",
                          F.to_date("event_time").alias("purchase_date"),
                          F.col("event_timestamp").alias("_t"),
                          time_bucket("event_timestamp", DAY_MICROS).alias("_day")))
@@ -66,8 +66,13 @@ def daily_channel_revenue(staged: DataFrame, sessions: DataFrame) -> DataFrame:
     unidentified_source = sessions.where(F.col("anonymous_id").isNull()).agg(F.max("start_source")).scalar()
     unidentified = (purchases.where(F.col("anonymous_id").isNull())
                     .withColumn("channel", F.coalesce(unidentified_source, F.lit("direct"))))
-    cols = ["purchase_date", "channel", "transaction_id", "purchase_revenue"]
-    return _daily(identified.select(*cols).unionByName(unidentified.select(*cols)), ["purchase_date", "channel"])
+    cols = ["purchase_date", "channel", "device_category", "country", "transaction_id", "purchase_revenue"]
+    return identified.select(*cols).unionByName(unidentified.select(*cols))
+
+
+def daily_channel_revenue(staged: DataFrame, sessions: DataFrame) -> DataFrame:
+    """Daily revenue and orders per entry channel of the session each purchase belongs to."""
+    return _daily(purchases_with_channel(staged, sessions), ["purchase_date", "channel"])
 
 
 def revenue_bands(daily: DataFrame, window_rows: int = 15, sigmas: float = 2.0) -> DataFrame:

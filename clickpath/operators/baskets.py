@@ -9,9 +9,12 @@ skewed join key, which adaptive execution splits across tasks.
 
 from __future__ import annotations
 
+from pyspark.ml.fpm import FPGrowth
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from clickpath.session import materialize
+
 RULE_COLUMNS = ["item_a", "item_b", "pair_txn_count", "item_a_txn_count", "item_b_txn_count", "support",
                 "confidence_a_to_b", "confidence_b_to_a", "lift"]
 TOP_RULE_COLUMNS = ["item_a", "item_b", "pair_txn_count", "support", "confidence_a_to_b", "confidence_b_to_a",
@@ -114,3 +117,26 @@ def lift_matrix(top: DataFrame) -> DataFrame:
     grid = top.select("item_a").distinct().select("item_a", F.explode(columns).alias("item_b"))
     return (grid.join(top.select("item_a", "item_b", "lift"), on=["item_a", "item_b"], how="left")
             .select("item_a", "item_b", F.coalesce("lift", F.lit(0.0)).alias("lift")))
+
+
+def frequent_item_sets(items: DataFrame, min_count: int = 5, min_items: int = 3) -> DataFrame:
+    """Sets of at least `min_items` product names that at least `min_count` transactions hold in full, of any size.
+
+    `items` lists the names in binary order; `support` is the share of all transactions with items. The sets are grown
+    from frequent names over shared prefixes of the baskets, dealt to the tasks by name, so no task sees all baskets. Rare
+    names are dropped first: a basket, even one of a shared placeholder id, then holds at most the frequent products.
+    """
+    lines = basket_lines(items).where(F.col("transaction_id").isNotNull())
+    frequent = lines.groupBy("item_name").agg(F.count(F.lit(1)).alias("n")).where(F.col("n") >= min_count)
+    baskets = materialize(lines.join(frequent.select("item_name"), "item_name", "left_semi")
+                          .groupBy("transaction_id").agg(F.collect_list("item_name").alias("items"))
+                          .where(F.size("items") >= min_items).select("items"))
+    n = baskets.count()
+    shape = "items array<string>, item_count int, txn_count bigint, support double"
+    if n < min_count:
+        return items.sparkSession.createDataFrame([], shape)
+    # Half a basket less than the count, as the share is rounded up to whole baskets.
+    found = FPGrowth(itemsCol="items", minSupport=(min_count - 0.5) / n).fit(baskets).freqItemsets
+    return (found.where(F.size("items") >= min_items)
+            .select(F.sort_array("items").alias("items"), F.size("items").alias("item_count"), F.col("freq").alias("txn_count"))
+            .withColumn("support", F.col("txn_count") / total_transactions(items).scalar()))

@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from clickpath.functions.columns import DAY_MICROS, MONEY_TYPE, month_offset, utc_month
+from clickpath.functions.columns import DAY_MICROS, MONEY_TYPE, month_offset, utc_month, whole_days
 from clickpath.operators.identity import resolve_identity
 from clickpath.operators.staging import purchase_events
 
@@ -59,8 +59,8 @@ def cohort_retention_by_channel(sessions: DataFrame, identities: DataFrame) -> D
                          (F.col("active_users") / size).alias("retention_rate"))
 
 
-def repeat_purchase_rate(staged: DataFrame, sessions: DataFrame, identities: DataFrame, days=(30, 60, 90)) -> DataFrame:
-    """Share of each first-purchase month's purchasers whose second purchasing session starts within some days.
+def first_purchases(sessions: DataFrame, identities: DataFrame) -> DataFrame:
+    """(global_user_id, first, second): times of each purchaser's first two purchases, `second` NULL if there is none.
 
     Purchases are counted by session, so an order sent twice is no second purchase.
     """
@@ -68,19 +68,46 @@ def repeat_purchase_rate(staged: DataFrame, sessions: DataFrame, identities: Dat
                                  .select("anonymous_id", "session_start_time"), identities)
     # The rank limit is applied before the shuffle too, so a user sends at most two rows per task.
     place = F.row_number().over(Window.partitionBy("global_user_id").orderBy("session_start_time"))
-    times = (purchases.withColumn("place", place).where(F.col("place") <= 2).groupBy("global_user_id")
-             .agg(F.min("session_start_time").alias("first"),
-                  F.max(F.when(F.col("place") == 2, F.col("session_start_time"))).alias("second")))
+    return (purchases.withColumn("place", place).where(F.col("place") <= 2).groupBy("global_user_id")
+            .agg(F.min("session_start_time").alias("first"),
+                 F.max(F.when(F.col("place") == 2, F.col("session_start_time"))).alias("second")))
+
+
+def repeat_purchase_rate(staged: DataFrame, sessions: DataFrame, identities: DataFrame, days=(30, 60, 90)) -> DataFrame:
+    """Share of each first-purchase month's purchasers whose second purchasing session starts within some days."""
     gap = F.unix_micros("second") - F.unix_micros("first")
     within = F.explode(F.array(*map(F.lit, days)))
     users = first_purchase_cohorts(staged, identities).where(F.col("global_user_id").isNotNull())
-    return (users.join(times, "global_user_id", "left").select("cohort_month", gap.alias("gap"), within.alias("within_days"))
+    return (users.join(first_purchases(sessions, identities), "global_user_id", "left")
+            .select("cohort_month", gap.alias("gap"), within.alias("within_days"))
             .groupBy("cohort_month", "within_days")
             .agg(F.count(F.lit(1)).alias("purchasers"),
                  F.count_if(F.col("gap") <= F.col("within_days") * F.lit(DAY_MICROS)).alias("repeat_purchasers"))
             .withColumn("repeat_rate", F.col("repeat_purchasers") / F.col("purchasers")))
 
 
+def purchase_survival(staged: DataFrame, sessions: DataFrame, identities: DataFrame) -> DataFrame:
+    """Share of purchasers still without a second purchase after each whole day since their first.
+
+    Someone without a second purchase is observed up to the latest event and counts until then, not as lost: the share
+    falls on a day only by the part of those still observed who bought again. One row per day from 0 to the longest time,
+    so the running product orders no more rows than the period has days.
+    """
+    end = staged.agg(F.max("event_timestamp")).scalar()
+    until = F.coalesce(F.unix_micros("second"), end)
+    days = first_purchases(sessions, identities).select(
+        whole_days(F.unix_micros("first"), until).alias("days_since_first"), F.col("second").isNotNull().alias("again"))
+    counts = days.groupBy("days_since_first").agg(F.count(F.lit(1)).alias("ended"), F.count_if("again").alias("repurchased"))
+    every_day = counts.agg(F.max("days_since_first").alias("last")).select(
+        F.explode(F.sequence(F.lit(0).cast("long"), "last")).alias("days_since_first"))
+    in_order = Window.orderBy("days_since_first")
+    at_risk = F.sum("ended").over(in_order.rowsBetween(0, Window.unboundedFollowing))
+    counts = (every_day.join(counts, "days_since_first", "left").na.fill(0, ["ended", "repurchased"])
+              .select("days_since_first", at_risk.alias("at_risk"), "repurchased"))
+    remaining = F.product(1 - F.col("repurchased") / F.col("at_risk")).over(in_order.rowsBetween(Window.unboundedPreceding, 0))
+    return counts.withColumn("remaining_share", remaining)
+
+
 def cohort_clv(staged: DataFrame, identities: DataFrame) -> DataFrame:
     """Per purchase cohort and month offset: buyers, revenue, running revenue and running revenue per user."""
     purchases = (resolve_identity(purchase_events(staged), identities)

@@ -1,7 +1,7 @@
 """DuckDB SQL for the reports, in plainer forms than the Spark jobs; the tests compare both."""
 
-from clickpath.plans.sql_equivalents import (CREDITS, IDENTITIES, PURCHASES_RESOLVED, RETENTION, SESSION_BASE, STAGED,
-                                             TOUCHPOINTS, _with)
+from clickpath.plans.sql_equivalents import (CREDITS, DAILY, IDENTITIES, PURCHASES_RESOLVED, RETENTION, SESSION_BASE, STAGED,
+                                             TOUCHPOINTS, _bands, _with)
 
 MODELS = """(VALUES ('First Touch', 1), ('Last Touch', 2), ('Linear', 3), ('U-Shaped', 4), ('Time Decay', 5)) m(model, i)"""
 BY_MODEL = f"""SELECT channel, model, sum([first_touch_revenue, last_touch_revenue, linear_revenue, ushaped_revenue,
@@ -103,7 +103,71 @@ sums AS (SELECT date_trunc('month', t)::DATE AS month, lower(trim(c)) AS channel
 SELECT *, attributed_revenue / nullif(spend, 0) AS return_on_spend, spend / nullif(new_customers, 0) AS acquisition_cost
 FROM sums"""
 
+STEP_NAMES = {"page_view": "Page View", "view_item": "View Item", "add_to_cart": "Add to Cart",
+              "begin_checkout": "Begin Checkout", "purchase": "Purchase"}
+# From every page view, the nearest event of each next step is the quickest way on.
+QUICKEST = [f"""way{n} AS (SELECT w.d, e.k, w.start FROM way{n - 1} w ASOF JOIN (FROM ordered WHERE event_name = '{name}') e
+                            ON w.d = e.d AND w.k < e.k WHERE e.event_time <= w.start + INTERVAL 168 HOUR)"""
+            for n, name in enumerate(STEP_NAMES, 1) if n > 1]
+ORDERED_FUNNEL_SQL = _with(STAGED, """ordered AS (
+  SELECT anonymous_id AS d, event_time, event_name, row_number() OVER (PARTITION BY anonymous_id ORDER BY event_time, event_id) AS k
+  FROM staged WHERE anonymous_id IS NOT NULL)""", "way1 AS (SELECT d, k, event_time AS start FROM ordered WHERE event_name = 'page_view')",
+                           *QUICKEST) + ", counts AS (" + " UNION ALL ".join(
+    f"SELECT {n} AS step_number, '{label}' AS step, count(DISTINCT d) AS devices FROM way{n}"
+    for n, label in enumerate(STEP_NAMES.values(), 1)) + """)
+SELECT *, devices / nullif(first_value(devices) OVER steps, 0) AS share_of_first,
+       1 - lead(devices) OVER steps / nullif(devices, 0) AS drop_to_next
+FROM counts WINDOW steps AS (ORDER BY step_number)"""
+
+SEASONAL_REVENUE_ANOMALIES_SQL = _with(STAGED, DAILY) + """,
+days AS (SELECT unnest(generate_series(min(purchase_date), max(purchase_date), INTERVAL 1 DAY))::DATE AS revenue_date FROM daily),
+series AS (SELECT revenue_date, coalesce(daily_revenue, 0) AS revenue FROM days LEFT JOIN daily ON purchase_date = revenue_date),
+past AS (SELECT *, list(revenue) OVER (PARTITION BY dayofweek(revenue_date) ORDER BY revenue_date
+                                       ROWS BETWEEN 8 PRECEDING AND 1 PRECEDING) AS p FROM series),
+middle AS (SELECT *, list_aggregate(p, 'median') AS m FROM past),
+spread AS (SELECT *, 1.4826::DOUBLE * list_aggregate(list_transform(p, lambda x: abs(x - m)), 'median') AS s FROM middle)
+SELECT revenue_date, revenue, m AS expected_revenue, s AS deviation, m + 2 * s AS upper_band,
+       CASE WHEN m IS NOT NULL THEN greatest(m - 2 * s, 0) END AS lower_band,
+       CASE WHEN s > 0 AND revenue > m + 2 * s THEN 'Spike' WHEN s > 0 AND revenue < greatest(m - 2 * s, 0) THEN 'Drop'
+            ELSE 'Normal' END AS anomaly_flag
+FROM spread"""
+
+ANOMALY_DRIVERS_SQL = _with(*SESSION_BASE, DAILY, _bands(15)) + """,
+bought AS (SELECT a.event_time::DATE AS day, coalesce(s.start_source, 'direct') AS channel, a.purchase_revenue AS r,
+                  coalesce(a.device_category, '(not set)') AS device_category, coalesce(a.country, '(not set)') AS country
+           FROM assigned a LEFT JOIN sessions s ON a.anonymous_id IS NOT DISTINCT FROM s.anonymous_id
+                                               AND a.session_index IS NOT DISTINCT FROM s.session_index
+           WHERE a.event_name = 'purchase'),
+placed AS (SELECT *, row_number() OVER (ORDER BY purchase_date) AS i FROM bands),
+near AS (SELECT f.purchase_date, f.daily_revenue - f.rolling_14d_avg_revenue AS excess, d.purchase_date AS day,
+                count(*) OVER (PARTITION BY f.purchase_date) AS n
+         FROM placed f JOIN placed d ON d.i BETWEEN f.i - 14 AND f.i
+         WHERE f.anomaly_flag <> 'Normal' AND d.daily_revenue IS NOT NULL),
+groups AS (SELECT purchase_date, channel, device_category, country,
+                  coalesce(sum(r) FILTER (WHERE day = purchase_date), 0) AS revenue, coalesce(sum(r), 0) / any_value(n) AS expected_revenue,
+                  any_value(excess) AS excess, grouping(channel, device_category, country) AS free
+           FROM near JOIN bought USING (day) GROUP BY purchase_date, CUBE (channel, device_category, country))
+SELECT purchase_date, channel, device_category, country, revenue, expected_revenue,
+       (revenue - expected_revenue) / excess AS explained_share
+FROM groups WHERE free < 7 AND (revenue - expected_revenue) / excess >= 0.2"""
+
+PURCHASE_SURVIVAL_SQL = _with(*SESSION_BASE, IDENTITIES) + """,
+buys AS (SELECT coalesce(i.stitched_user_id, s.anonymous_id) AS u, epoch_us(s.session_start_time) AS t
+         FROM sessions s LEFT JOIN identities i ON s.anonymous_id = i.anonymous_id
+         WHERE total_purchases > 0 AND s.anonymous_id IS NOT NULL),
+users AS (SELECT list_sort(list(t)) AS ts FROM buys GROUP BY u),
+spans AS (SELECT (coalesce(ts[2], (SELECT max(event_timestamp) FROM web_events)) - ts[1]) // 86400000000 AS d,
+                 len(ts) > 1 AS again FROM users),
+days AS (SELECT unnest(range(0, max(d) + 1)) AS day FROM spans),
+counts AS (SELECT day AS days_since_first, (SELECT count(*) FROM spans WHERE d >= day) AS at_risk,
+                  (SELECT count(*) FROM spans WHERE d = day AND again) AS repurchased FROM days)
+SELECT *, product(1 - repurchased / at_risk) OVER (ORDER BY days_since_first) AS remaining_share FROM counts"""
+
 REPORT_SQL = {
+    "ordered_funnel": ORDERED_FUNNEL_SQL,
+    "seasonal_revenue_anomalies": SEASONAL_REVENUE_ANOMALIES_SQL,
+    "anomaly_drivers": ANOMALY_DRIVERS_SQL,
+    "purchase_survival": PURCHASE_SURVIVAL_SQL,
     "attribution_lookback_window": ATTRIBUTION_LOOKBACK_WINDOW_SQL,
     "repeat_purchase_rate": REPEAT_PURCHASE_RATE_SQL,
     "cohort_retention_by_channel": COHORT_RETENTION_BY_CHANNEL_SQL,

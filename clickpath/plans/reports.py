@@ -6,7 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clickpath.functions.columns import DAY_MICROS, exact_sum
-from clickpath.operators import attribution, audiences, cohorts, products, propensity, quality, sessions, spend
+from clickpath.operators import (anomalies, attribution, audiences, baskets, cohorts, drivers, products, propensity, quality,
+                                 seasonal, sessions, spend)
+from clickpath.operators import ordered_funnel as ordered
 from clickpath.plans.jobs import Pipeline
 from clickpath.session import output_root
 from clickpath.sources import store
@@ -74,6 +76,29 @@ def channel_return_on_spend(spark: SparkSession, data_dir: str) -> DataFrame:
                                          spend.first_purchases(p.staged, p.sessions, p.identities))
 
 
+def ordered_funnel(spark: SparkSession, data_dir: str, within_days: int = 7) -> DataFrame:
+    return ordered.ordered_funnel(Pipeline(spark, data_dir).staged, within_days)
+
+
+def seasonal_revenue_anomalies(spark: SparkSession, data_dir: str, weeks: int = 8) -> DataFrame:
+    return seasonal.seasonal_revenue_anomalies(Pipeline(spark, data_dir).daily, weeks)
+
+
+def anomaly_drivers(spark: SparkSession, data_dir: str, min_share: float = 0.2) -> DataFrame:
+    p = Pipeline(spark, data_dir)
+    purchases = anomalies.purchases_with_channel(p.staged, p.sessions)
+    return drivers.anomaly_drivers(purchases, anomalies.revenue_bands(p.daily), min_share)
+
+
+def frequent_item_sets(spark: SparkSession, data_dir: str, min_count: int = 5) -> DataFrame:
+    return baskets.frequent_item_sets(Pipeline(spark, data_dir).items, min_count)
+
+
+def purchase_survival(spark: SparkSession, data_dir: str) -> DataFrame:
+    p = Pipeline(spark, data_dir)
+    return cohorts.purchase_survival(p.staged, p.sessions, p.identities)
+
+
 def executive_overview(spark: SparkSession, data_dir: str, as_of: str | None = None, root: str | None = None) -> DataFrame:
     """Publish the marts, check them, and return one row of headline figures taken from the stored tables.
 
