@@ -11,6 +11,7 @@ parts. Blocks of links beside the text are left out.
 from __future__ import annotations
 
 import re
+from collections import defaultdict
 from html import unescape
 from math import e, log
 
@@ -18,7 +19,10 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-TOKEN = re.compile(r"<!--.*?(?:-->|\Z)|<[!?][^>]*(?:>|\Z)|<(/?)([a-zA-Z][^\s/>]*)((?:\"[^\"]*\"|'[^']*'|[^'\">])*)(?:>|\Z)", re.S)
+#: A quote belongs to an attribute's value only right after the equals sign, and only if it is closed. Nothing that has been
+#: read is tried again in another way, so any page takes linear time.
+TOKEN = re.compile(r"""<!--.*?(?:-->|\Z)|<[!?][^>]*(?:>|\Z)|
+    <(/?)([a-zA-Z][^\s/>]*+)((?>[^>=]+|=\s*+(?:"[^"]*"|'[^']*')?+)*+)(?:>|\Z)""", re.S | re.X)
 ATTRIBUTE = re.compile(r"(?:^|\s)(?:class|id|role)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s>]+))", re.I)
 VOID = set("area base br col embed hr img input link meta param source track wbr".split())
 RAW = set("script style textarea title xmp iframe noframes noembed".split())
@@ -30,6 +34,11 @@ DROPPED_NAMES = set("ad ads advert advertisement adverts advertising banner brea
                     "complementary contentinfo consent cookie cookies disqus footer login menu modal nav navbar "
                     "navigation newsletter notice notices popup promo related reply replies share sharing sidebar "
                     "social sponsor sponsored subscribe widget".split())
+#: Words that mark what doesn't belong to an article whatever follows them.
+CLEAR_NAMES = set("advert advertisement advertising adverts breadcrumb breadcrumbs comments cookies disqus navbar sidebar".split())
+#: Words that only say what kind of part an element is, as in `comments-section` or `ad-slot-2`.
+PART_WORDS = set("area articles bar block body box bottom button buttons container content form group icons inner item items "
+                 "left link links list main panel post posts right section signup site slot text top unit wrap wrapper".split())
 #: Words before a name that tell of a page's layout, not of what the element is.
 LAYOUT_WORDS = set("has with without no not is show hide".split())
 HEADINGS = set("h1 h2 h3 h4 h5 h6 hgroup".split())
@@ -45,29 +54,53 @@ SCOPES = set("html body table ul ol dl article section div td th main nav aside
 
 
 class Node:
-    __slots__ = ("tag", "parent", "children", "dropped", "aside", "chars", "link_chars", "tags", "link_tags")
+    """An element; `aside` ones are dropped beside the main text, `doubtful` ones also within it if they are mostly links.
 
-    def __init__(self, tag: str, parent: "Node | None", dropped: bool = False, aside: bool = False):
-        self.tag, self.parent, self.children, self.dropped, self.aside = tag, parent, [], dropped, aside
+    `inline` counts the open inline elements of each tag since the last block.
+    """
+
+    __slots__ = ("tag", "parent", "children", "dropped", "aside", "doubtful", "inline", "chars", "link_chars", "tags", "link_tags")
+
+    def __init__(self, tag: str, parent: "Node | None", dropped: bool = False, aside: bool = False, doubtful: bool = False):
+        self.tag, self.parent, self.children = tag, parent, []
+        self.dropped, self.aside, self.doubtful = dropped, aside, doubtful
+        self.inline = parent.inline if parent and tag in INLINE else defaultdict(int)
         self.chars = self.link_chars = self.tags = self.link_tags = 0
 
 
-def _judge_names(tag: str, attributes: str) -> tuple[bool, bool]:
-    """Whether an element is dropped, and whether it is when it stands beside the main text (`left-sidebar`)."""
+def _judge_names(tag: str, attributes: str) -> tuple[bool, bool, bool]:
+    """Whether an element is dropped, is dropped beside the main text (`left-sidebar`), or is doubtful (`related-work`).
+
+    A listed word drops an element by itself or with words that only name a part of a page. Other words with it may well
+    tell of the article's own matter.
+    """
     if tag in DROPPED:
-        return True, True
+        return True, True, True
     if tag in ("html", "body", "article", "main") or "=" not in attributes:
-        return False, False
+        return False, False, False
     names = " ".join(filter(None, (x for m in ATTRIBUTE.findall(attributes) for x in m))).lower()
     parts = [name.replace("_", "-").split("-") for name in names.split()]
-    return (any(p[0] in DROPPED_NAMES for p in parts),
-            any(p[-1] in DROPPED_NAMES and LAYOUT_WORDS.isdisjoint(p) for p in parts))
+    plain = DROPPED_NAMES | PART_WORDS
+    return (any(p[0] in CLEAR_NAMES or p[0] in DROPPED_NAMES and all(word in plain or not word.isalpha() for word in p)
+                for p in parts),
+            any(p[-1] in DROPPED_NAMES and LAYOUT_WORDS.isdisjoint(p) for p in parts),
+            any(p[0] in DROPPED_NAMES for p in parts))
 
 
 def parse(html: str) -> Node:
     """A tolerant DOM: text children are strings; left-out end tags are supplied, stray ones ignored."""
     root = node = Node("#root", None)
+    blocks: dict[str, int] = defaultdict(int)
     at, end = 0, len(html)
+
+    def leave(upto: Node) -> Node:
+        """Close all open elements up to `upto`, itself included."""
+        left = node
+        while left is not upto.parent:
+            (left.inline if left.tag in INLINE else blocks)[left.tag] -= 1
+            left = left.parent
+        return left
+
     while at < end:
         found = TOKEN.search(html, at)
         text = html[at:found.start() if found else end]
@@ -81,20 +114,22 @@ def parse(html: str) -> Node:
             continue
         tag = tag.lower()
         if closing:
-            above = node
-            while above is not root and above.tag != tag:
-                # An inline end tag closes nothing beyond its block.
-                above = root if tag in INLINE and above.tag not in INLINE else above.parent
-            node = above.parent if above is not root else node
+            # An inline end tag closes nothing beyond its block; end tags of what isn't open are skipped.
+            if (node.inline if tag in INLINE else blocks)[tag]:
+                above = node
+                while above.tag != tag:
+                    above = above.parent
+                node = leave(above)
             continue
-        if ended := ENDED_BY.get(tag):
+        ended = ENDED_BY.get(tag, ())
+        if any(blocks[t] for t in ended):
             above = node
             while above is not root and above.tag not in ended and above.tag not in SCOPES:
                 above = above.parent
             if above.tag in ended:
-                node = above.parent
-        dropped, aside = _judge_names(tag, attributes)
-        child = Node(tag, node, node.dropped or dropped, aside)
+                node = leave(above)
+        dropped, *doubts = _judge_names(tag, attributes)
+        child = Node(tag, node, node.dropped or dropped, *doubts)
         node.children.append(child)
         if tag in RAW:
             close = re.compile(rf"</{re.escape(tag)}(?=[\s/>]|\Z)[^>]*>?", re.I).search(html, at)
@@ -102,6 +137,7 @@ def parse(html: str) -> Node:
             at = close.end() if close else end
         elif tag not in VOID:
             node = child
+            (node.inline if tag in INLINE else blocks)[tag] += 1
     return root
 
 
@@ -205,7 +241,7 @@ def _heading(node: Node | str) -> str | None:
 def _leave_out_surroundings(level: Node, inner: Node | None, weights: dict[int, float], least: float) -> None:
     """Drop the children of `level` that do not belong to the main text, which lies in `inner` or in several of them."""
     items = _items(level)
-    outside = [i[0] is not inner and (_is_links(i) or isinstance(i[0], Node) and i[0].aside) for i in items]
+    outside = [i[0] is not inner and (_is_links(i) or isinstance(i[0], Node) and (i[0].aside or i[0].doubtful)) for i in items]
     headings = [_heading(i[0]) if len(i) == 1 and i[0] is not inner else None for i in items]
     belongs = [n for n, i in enumerate(items) if i[0] is inner or not outside[n] and not headings[n] and (
         isinstance(i[0], str) or i[0].tag in INLINE or i[0].tag in PARAGRAPHS or weights[id(i[0])] >= least)]
@@ -222,6 +258,11 @@ def main_text(html: str | None) -> str:
     root = parse(html or "")
     nodes = _without_forms(root, _in_order(root))
     _measure(nodes)
+    if links := [n for n in nodes if n.doubtful and 2 * n.link_chars > n.chars]:
+        for node in links:
+            node.dropped = True
+        nodes = _in_order(root)
+        _measure(nodes)
     body = next((n for n in nodes if n.tag == "body"), nodes[0])
     densities = {id(n): density(n, body) for n in nodes}
     sums = {id(n): sum(densities[id(c)] for c in n.children if isinstance(c, Node) and not c.dropped) for n in nodes}

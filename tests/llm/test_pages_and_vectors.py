@@ -1,5 +1,7 @@
 """Web pages, URLs and embeddings, on rows made up for the tests."""
 
+import time
+
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
@@ -40,6 +42,37 @@ def test_density_tells_the_main_text_from_what_surrounds_it(around, text):
     assert html.main_text(around % (AROUND % (text % twice))) == f"{expected} {expected}"
 
 
+ARTICLES = {
+    '<p>Words</p>': "Words",
+    "<h2>Related work</h2><div class='related-work'><p>Others measured it before.</p></div>": "Related work Others measured it before.",
+    "<p class=notice-period>The notice period is a month.</p><p id=share-price>Shares fell.</p>": "The notice period is a month. Shares fell.",
+    "<p title=it's>Hello</p><p title='a > b' class = x data-q=\">\">you</p>": "Hello you",
+    "One <b>two</i> three</b><br>four &lt;p&gt; &eacute;&#8211;": "One two three four <p> é–",
+    "<ul><li>a<li>b <table><tr><td>c<td>d</table></ul>": "a b c d",
+}
+LEFT_OUT = ["<div class=ad>Buy</div>", "<div id='comments-section-2'>Nice post!</div>", "<div class=ad-slot-3>Buy more</div>",
+            "<div class='x related-posts'><a href=/>Next</a></div>", "<div class='share-it-now'><a href=/>Tell</a> <a href=/>all</a></div>",
+            "<ul class=social-links><li>Us</ul>", "<div class=comments-of-readers><p>First!</p></div>"]
+
+
+def test_article_is_cut_out_whole():
+    """Every part of the article is found, whatever stands between the parts, and nothing else is."""
+    rng = np.random.default_rng(9)
+    for _ in range(200):
+        parts = rng.choice(list(ARTICLES), rng.integers(2, 9))
+        page = "".join(f"<div>{part}</div>{rng.choice(LEFT_OUT)}" for part in parts)
+        page = f"<body><nav><a href=/>Home</a></nav><article>{page}</article><footer>Us</footer></body>"
+        assert html.main_text(page) == " ".join(ARTICLES[part] for part in parts), page
+
+
+@pytest.mark.parametrize("part", ["a <b c ", "a <b c=\" ", "</p>x", "<div>x</p>", "<b>x</i>", "<span>x<p>y</p>", "<a b='c\"", "<", "<!-", "=\"'", "<i =",
+                                  "<li>x</b>", "<p><td>x", "<script"])
+def test_bad_pages_take_linear_time(part):
+    start = time.process_time()
+    html.main_text("<article><p>x \" ' " + part * (1_000_000 // len(part)))
+    assert time.process_time() - start < 20  # a few seconds at most; quadratic time would be hours
+
+
 def test_a_form_around_the_page_keeps_its_text():
     search = "<form><label>Search for</label> <input> in all years</form>"
     text = html.main_text(f"<body><div>{TEXT}</div></body>")
