@@ -128,7 +128,7 @@ def test_top_k_of_few_rows(spark):
 
 
 def test_vector_links_equal_a_full_comparison(spark, monkeypatch):
-    monkeypatch.setattr(vectors, "BLOCK_ROWS", 100)
+    monkeypatch.setattr(vectors, "BLOCK_VALUES", 3200)
     rng = np.random.default_rng(4)
     centres = rng.normal(size=(300, 32))
     x = np.repeat(centres, 4, axis=0) + rng.normal(size=(1200, 32)) * 0.15
@@ -146,3 +146,25 @@ def test_vector_links_equal_a_full_comparison(spark, monkeypatch):
     links = np.array([got[i]["n_links"] for i in range(1200)])
     assert (links <= true).all() and links.sum() >= 0.97 * true.sum()
     assert got[10]["component_id"] == 0 and got[160]["component_id"] == 150 and got[160]["kept"] is False
+
+
+@pytest.mark.parametrize("directions, rows", [(2, 1500), (3, 3000), (8, 4000)])
+def test_no_link_is_lost_along_few_directions(spark, monkeypatch, directions, rows):
+    monkeypatch.setattr(vectors, "BLOCK_VALUES", 30_000)
+    rng = np.random.default_rng(directions)
+    x = rng.normal(size=(rows, directions)) @ rng.normal(size=(directions, 64))
+    unit = x / np.linalg.norm(x, axis=1, keepdims=True)
+    true = (unit @ unit.T >= 0.9).sum(axis=1) - 1
+    frame = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(x)], "vec_id long, embedding array<double>")
+    found = vectors.near_duplicate_vectors(frame).collect()
+    assert {r["vec_id"]: r["n_links"] for r in found} == dict(enumerate(true.tolist()))
+
+
+def test_vectors_of_all_lengths_link(spark):
+    rng = np.random.default_rng(1)
+    pairs = [(n, rng.normal(size=n)) for n in [8] * 40 + [3, 5, 12, 20]]
+    rows = [(2 * i + k, (v * (1 + k)).tolist()) for i, (_, v) in enumerate(pairs) for k in (0, 1)] + [(900, [*pairs[0][1].tolist(), 0.0])]
+    frame = spark.createDataFrame(rows, "vec_id long, embedding array<double>")
+    found = {r["vec_id"]: r for r in vectors.near_duplicate_vectors(frame, min_cosine=0.999).collect()}
+    assert all(found[i]["component_id"] == i - i % 2 and found[i]["n_links"] == 1 for i in range(88)) and found[900]["n_links"] == 0
+    assert vectors.near_duplicate_vectors(frame.limit(0)).count() == 0
