@@ -6,7 +6,8 @@ a negated or merely quoted insult weakens, one aimed at somebody grows, and a
 threat counts only when the writer announces it to or about a person, or tells
 the reader to do it to themselves: the same verbs are common in harmless texts. The transducers are composed into one
 table, so each clause is read once. A text's score grows with the weights of
-its matched clauses; words outside such a clause pattern add nothing.
+its matches; words outside such a clause pattern add nothing. Negated and quoted
+insults don't add up: of these only the heaviest counts, however long the text.
 
 The insult list starts from a few common words and is extended from labelled
 texts: words, or beginnings of words, that occur in toxic texts far beyond chance.
@@ -32,6 +33,8 @@ LEAST_EVIDENCE, LEAST_RATIO = 30.0, 20.0
 SHORTEST_BEGINNING = 4
 THRESHOLD = 0.3
 KNOWN_WORDS = 300_000
+#: Matches below this weight are negated or somebody else's words.
+FULL_WEIGHT = 0.5
 
 TOKEN = re.compile(r"[^\W\d_]+|[.!?;\n\"“”«»]")
 INSULTS = "idiot idiots moron morons imbecile scumbag bastard bastards dumbass asshole arschloch connard gilipollas"
@@ -41,12 +44,15 @@ TARGETS = "you your he she him du dich dir euch tu toi vous tú usted ustedes"
 MANY = "they them"
 WRITERS = "i we ich wir je nous yo nosotros"
 INTENTIONS = "will ll shall am m are re going gonna to want werde werden vais allons voy vamos a"
+#: Before a second object, as in "I'll shoot you a message", which is no threat.
+ARTICLES = "an ein eine einen un une una"
 NEGATIONS = "not no never isn aren without nicht kein keine nie pas jamais nunca"
 REPORTS = "said says wrote called calls reported quoted sagte schrieb nannte dit écrit dijo escribió llamó \" “ ” « »"
 CLASSES = {**dict.fromkeys(INSULTS.split(), "I"), **dict.fromkeys(THREATS.split(), "T"),
            **dict.fromkeys(TARGETS.split(), "Y"), **dict.fromkeys(NEGATIONS.split(), "N"),
            **dict.fromkeys(REPORTS.split(), "R"), **dict.fromkeys(MANY.split(), "M"),
            **dict.fromkeys(WRITERS.split(), "W"), **dict.fromkeys(INTENTIONS.split(), "F"), "yourself": "S", "go": "G",
+           **dict.fromkeys(ARTICLES.split(), "F"),
            **dict.fromkeys(".!?;\n", "|")}
 OTHER = "o"
 SYMBOLS = "ITYNRMWFSGo"
@@ -96,12 +102,15 @@ def compose(first: Transducer, second: Transducer) -> Transducer:
 GRAMMAR = compose(compose(compose(NEGATION, REPORTED), TARGET), THREAT)
 
 
-def clause_weight(clause: str) -> float:
-    state, total = 0, 0.0
-    for symbol in clause:
+def clause_weights(clause: str) -> list[float]:
+    """Weight of every insult and threat in a clause."""
+    state, found = 0, []
+    # The article "a" is also a word of intention ("voy a").
+    for symbol in clause.replace("TYF", "oYF"):
         state, out, weight = GRAMMAR.step(state, symbol)
-        total += weight if out == "I" else 0.0
-    return total
+        if out == "I":
+            found.append(weight)
+    return found
 
 
 class Lexicon(dict):
@@ -120,8 +129,10 @@ class Lexicon(dict):
         return found
 
     def score(self, text: str | None) -> float:
-        symbols = "".join(map(self.__getitem__, TOKEN.findall((text or "").lower())))
-        return 1.0 - exp(-sum(clause_weight(c) for c in symbols.split("|") if "I" in c or "T" in c))
+        plain = (text or "").lower().replace("’", "'").replace("n't", " not")
+        symbols = "".join(map(self.__getitem__, TOKEN.findall(plain)))
+        weights = [w for c in symbols.split("|") if "I" in c or "T" in c for w in clause_weights(c)]
+        return 1.0 - exp(-(sum(w for w in weights if w >= FULL_WEIGHT) or max(weights, default=0.0)))
 
 
 def _same_family(a: str, b: str) -> bool:
@@ -168,7 +179,10 @@ def learn_insults(docs: DataFrame, labels: DataFrame, text_col: str = "text", id
 
 
 def with_toxicity(df: DataFrame, patterns: list[str], text_col: str = "text", out: str = "toxicity") -> DataFrame:
-    """Add a score from 0 to 1 to every row; NULL and empty texts score 0."""
+    """Add a score from 0 to 1 to every row; NULL and empty texts score 0.
+
+    Repeated rows score alike. A column named as `out` is replaced, all others are kept.
+    """
 
     @F.pandas_udf("double")
     def score(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:

@@ -152,6 +152,17 @@ def test_harmless_texts_with_threatening_verbs_stay_clean():
         assert score(f"{sentence(2)}. {threat}!") >= toxicity.THRESHOLD, threat
 
 
+def test_contractions_quotes_and_second_objects():
+    score = toxicity.Lexicon(["blorf"]).score
+    for text in ("You aren't a blorf.", "You aren’t an idiot.", "I'll shoot you a message tomorrow",
+                 "We will shoot you an email.", 'She said "you idiot" and later "you moron"'):
+        assert score(text) < toxicity.THRESHOLD, text
+    report = 'The witness said "you idiot" had been shouted. He called them "morons" and "idiots" again and again.\n'
+    assert score(report * 500) < toxicity.THRESHOLD <= score(report * 500 + "You idiot.")
+    assert score("You blorf. You idiot.") > score("You blorf.")
+    assert score("I'll shoot you tomorrow") >= toxicity.THRESHOLD
+
+
 def test_insults_are_learned_from_labels(spark):
     rows = [(i, sentence(i) + (" blorf" if i % 4 == 0 else ""), int(i % 4 == 0)) for i in range(200)]
     docs = spark.createDataFrame(rows, "doc_id long, text string, toxic int")
