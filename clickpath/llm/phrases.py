@@ -6,16 +6,17 @@ A shorter phrase occurs wherever a window starts with it, so one ROLLUP over
 the window columns gives the counts of all lengths at once.
 
 Most windows are unique and would only be carried along. A phrase can be
-frequent only if every two neighbouring words in it are, so a first pass counts
-the pairs of neighbours by a 32-bit hash, and windows end before a pair whose hash is
-rare. Hashes that fall together can only keep a window longer than needed; the
-counts that the ROLLUP gives are exact. The frequent hashes travel to the tasks
-as a bit map of fixed size.
+frequent only if all shorter ones in it are, so two passes before count words and
+pairs, then triples of frequent pairs, by a 32-bit hash, and windows end before
+what is rare. Hashes that fall together can only keep a window longer than needed;
+the counts that the ROLLUP gives are exact. The frequent hashes travel to the
+tasks as a bit map of fixed size.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
+from typing import NamedTuple
 
 import numpy as np
 import pandas as pd
@@ -40,45 +41,66 @@ def _coded_words(texts: pd.Series) -> tuple[np.ndarray, np.ndarray]:
     return pd.factorize(words)
 
 
-def _hashes(codes: np.ndarray, words: np.ndarray, lang: str) -> tuple[np.ndarray, np.ndarray]:
-    """32-bit hashes of every distinct word, and of every word with the next one."""
-    own = pd.util.hash_array(words, categorize=False) ^ pd.util.hash_array(np.array([lang], object))[0]
-    both = own[codes[:-1]] * np.uint64(0x9E3779B97F4A7C15) + own[codes[1:]]
-    both = (both ^ (both >> np.uint64(29))) * np.uint64(0xBF58476D1CE4E5B9)
-    return (own >> np.uint64(32)).astype(np.uint32), (both >> np.uint64(32)).astype(np.uint32)
+class Words(NamedTuple):
+    """The words of some texts of a language in order, as positions in the distinct `words`; 0 stands between pieces."""
 
+    lang: str
+    codes: np.ndarray
+    words: np.ndarray
 
-def _by_lang(batches: Iterator[pd.DataFrame]) -> Iterator[tuple[str, np.ndarray, np.ndarray]]:
+    def hashes(self, length: int) -> tuple[np.ndarray, np.ndarray]:
+        """A 32-bit hash of the phrase of `length` words at every position, and whether it lies within a piece."""
+        own = pd.util.hash_array(self.words, categorize=False) ^ pd.util.hash_array(np.array([self.lang], object))[0]
+        own = np.append(own[self.codes], np.zeros(length, np.uint64))
+        inside = np.append(self.codes > 0, np.zeros(length, bool))
+        n = len(self.codes)
+        phrase, fits = own[:n], inside[:n]
+        for ahead in range(1, length):
+            phrase = phrase * np.uint64(0x9E3779B97F4A7C15) + own[ahead:n + ahead]
+            phrase = (phrase ^ (phrase >> np.uint64(29))) * np.uint64(0xBF58476D1CE4E5B9)
+            fits = fits & inside[ahead:n + ahead]
+        return (phrase >> np.uint64(32)).astype(np.uint32), fits
+
+    def frequent(self, length: int, bits: np.ndarray) -> np.ndarray:
+        """Whether the phrase of `length` words at every position may be frequent by the bit map."""
+        hashes, fits = self.hashes(length)
+        at = hashes >> np.uint32(32 - FILTER_BITS)
+        return fits & ((bits[at >> np.uint32(5)] >> (at & np.uint32(31))) & np.uint32(1) > 0)
+
+
+def _by_lang(batches: Iterator[pd.DataFrame]) -> Iterator[Words]:
     for batch in batches:
         for lang, rows in batch.groupby("lang"):
-            yield lang, *_coded_words(rows["text"])
+            yield Words(lang, *_coded_words(rows["text"]))
 
 
-def frequent_hashes(texts: DataFrame, min_count: int) -> np.ndarray:
-    """Bit map of the hashes of words and pairs that occur `min_count` times or more."""
-
-    def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for lang, codes, words in _by_lang(batches):
-            own, both = _hashes(codes, words, lang)
-            inside = (codes[:-1] > 0) & (codes[1:] > 0)
-            pairs, times = np.unique(both[inside], return_counts=True)
-            yield pd.DataFrame({"hash": np.concatenate([own[1:], pairs]).view(np.int32),
-                                "times": np.concatenate([np.bincount(codes)[1:], times])})
-
-    bit = F.shiftrightunsigned("hash", 32 - FILTER_BITS)
-    filled = (texts.mapInPandas(count, "hash int, times long").groupBy("hash").agg(F.sum("times").alias("times"))
-              .where(F.col("times") >= min_count)
-              .groupBy(F.shiftright(bit, 5).alias("at"))
-              .agg(F.bit_or(F.expr(f"shiftleft(1L, shiftrightunsigned(hash, {32 - FILTER_BITS}) & 31)")).alias("bits"))
-              .toPandas())
-    bits = np.zeros(2 ** FILTER_BITS // 32, np.uint32)
-    bits[filled["at"].to_numpy(np.int64)] = filled["bits"].to_numpy(np.int64)
-    return bits
+def _both(shorter: np.ndarray) -> np.ndarray:
+    """Whether the phrases at a position and at the next one are both frequent, as those within a longer phrase must be."""
+    return shorter & np.append(shorter[1:], False)
 
 
-def _contains(bits: np.ndarray, hashes: np.ndarray) -> np.ndarray:
-    at = hashes >> np.uint32(32 - FILTER_BITS)
-    return (bits[at >> np.uint32(5)] >> (at & np.uint32(31))) & np.uint32(1) > 0
+def frequent_hashes(texts: DataFrame, min_count: int) -> np.ndarray:
+    """Bit map of the hashes of phrases of up to three words that occur `min_count` times or more."""
+    spark, bits = texts.sparkSession, np.zeros(2 ** FILTER_BITS // 32, np.uint32)
+    for lengths in ((1, 2), (3,)):
+        known = spark.sparkContext.broadcast(bits)
+
+        def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+            for words in _by_lang(batches):
+                for length in lengths:
+                    hashes, fits = words.hashes(length)
+                    if length > 2:
+                        fits = fits & _both(words.frequent(length - 1, known.value))
+                    found, times = np.unique(hashes[fits], return_counts=True)
+                    yield pd.DataFrame({"hash": found.view(np.int32), "times": times})
+
+        at = f"shiftrightunsigned(hash, {32 - FILTER_BITS})"
+        filled = (texts.mapInPandas(count, "hash int, times long").groupBy("hash").agg(F.sum("times").alias("times"))
+                  .where(F.col("times") >= min_count).groupBy(F.expr(f"shiftright({at}, 5)").alias("at"))
+                  .agg(F.bit_or(F.expr(f"shiftleft(1L, {at} & 31)")).alias("bits")).toPandas())
+        bits = bits.copy()
+        bits[filled["at"].to_numpy(np.int64)] |= filled["bits"].to_numpy(np.int64).astype(np.uint32)
+    return bits
 
 
 def count_phrases(texts: DataFrame, min_count: int) -> DataFrame:
@@ -87,18 +109,16 @@ def count_phrases(texts: DataFrame, min_count: int) -> DataFrame:
     shared = texts.sparkSession.sparkContext.broadcast(frequent_hashes(texts, min_count))
 
     def windows(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for lang, codes, words in _by_lang(batches):
-            own, both = _hashes(codes, words, lang)
-            starts = np.flatnonzero(codes)
-            follows = np.append(_contains(shared.value, both) & (codes[:-1] > 0) & (codes[1:] > 0), False)
-            lead, goes_on = {}, _contains(shared.value, own)[codes[starts]]
-            for ahead, column in enumerate(columns):
-                if ahead:
-                    goes_on = goes_on & follows[np.minimum(starts + ahead - 1, len(codes) - 1)]
-                lead[column] = np.where(goes_on, codes[np.minimum(starts + ahead, len(codes) - 1)], 0)
+        for words in _by_lang(batches):
+            starts = np.flatnonzero(words.codes)
+            ahead = np.append(words.codes, np.zeros(WORDS, np.int64))
+            lead, goes_on = {}, np.ones(len(words.codes), bool)
+            for n, column in enumerate(columns):
+                goes_on = goes_on & (words.frequent(n + 1, shared.value) if n < 3 else _both(goes_on))
+                lead[column] = np.where(goes_on, ahead[n:n + len(words.codes)], 0)[starts]
             counted = pd.DataFrame(lead).groupby(columns, sort=False).size().reset_index(name="times")
-            names = np.array([None, *(w.decode() for w in words[1:])], object)
-            yield pd.DataFrame({"lang": lang, **{c: names[counted[c]] for c in columns}, "times": counted["times"]})
+            names = np.array([None, *(w.decode() for w in words.words[1:])], object)
+            yield pd.DataFrame({"lang": words.lang, **{c: names[counted[c]] for c in columns}, "times": counted["times"]})
 
     # Added up over all tasks first: the ROLLUP then repeats each different window for every length, not each task's.
     counted = (texts.mapInPandas(windows, f"lang string, {', '.join(c + ' string' for c in columns)}, times long")
