@@ -117,12 +117,15 @@ def count_phrases(texts: DataFrame, min_count: int) -> DataFrame:
                 goes_on = goes_on & (words.frequent(n + 1, shared.value) if n < 3 else _both(goes_on))
                 lead[column] = np.where(goes_on, ahead[n:n + len(words.codes)], 0)[starts]
             counted = pd.DataFrame(lead).groupby(columns, sort=False).size().reset_index(name="times")
-            names = np.array([None, *(w.decode() for w in words.words[1:])], object)
-            yield pd.DataFrame({"lang": words.lang, **{c: names[counted[c]] for c in columns}, "times": counted["times"]})
+            names = ["", *(f" {w.decode()}" for w in words.words[1:])]
+            parts = [map(names.__getitem__, counted[c].tolist()) for c in columns]
+            yield pd.DataFrame({"lang": words.lang, "words": ["".join(w) for w in zip(*parts)], "times": counted["times"]})
 
     # Added up over all tasks first: the ROLLUP then repeats each different window for every length, not each task's.
-    counted = (texts.mapInPandas(windows, f"lang string, {', '.join(c + ' string' for c in columns)}, times long")
-               .groupBy("lang", *columns).agg(F.sum("times").alias("times")))
+    # The columns travel as one string, each word behind a space, which takes less room.
+    counted = (texts.mapInPandas(windows, "lang string, words string, times long").groupBy("lang", "words")
+               .agg(F.sum("times").alias("times")).withColumn("words", F.split("words", " "))
+               .select("lang", *[F.get("words", F.lit(n)).alias(c) for n, c in enumerate(columns, 1)], "times"))
     rolled = texts.sparkSession.sql(
         f"SELECT lang, array_compact(array({', '.join(columns)})) AS words, {WORDS} - bit_count(grouping_id()) AS depth, "
         f"sum(times) AS times FROM {{counted}} GROUP BY lang, ROLLUP ({', '.join(columns)})", counted=counted)
