@@ -163,7 +163,18 @@ counts AS (SELECT day AS days_since_first, (SELECT count(*) FROM spans WHERE d >
                   (SELECT count(*) FROM spans WHERE d = day AND again) AS repurchased FROM days)
 SELECT *, product(1 - repurchased / at_risk) OVER (ORDER BY days_since_first) AS remaining_share FROM counts"""
 
+AUTOMATED_TRAFFIC_SQL = """
+WITH hits AS (SELECT DISTINCT event_id, user_pseudo_id AS d, event_timestamp AS t FROM web_events WHERE user_pseudo_id IS NOT NULL),
+paced AS (SELECT d, t - lag(t) OVER (PARTITION BY d ORDER BY t, event_id) AS p FROM hits),
+pauses AS (SELECT d, CASE WHEN p < 1860000000 THEN p // 1000000 END AS s FROM paced),
+same AS (SELECT d, max(n) AS most FROM (SELECT d, s, count(s) AS n FROM pauses GROUP BY d, s) GROUP BY d),
+devices AS (SELECT d, count(*) AS events, count(s) AS gaps, median(s) AS m FROM pauses GROUP BY d)
+SELECT d AS anonymous_id, events, gaps, m AS median_gap_seconds, most / gaps AS top_gap_share,
+       m < 10 OR most / gaps >= 0.5 AS is_automated
+FROM devices JOIN same USING (d) WHERE gaps >= 30"""
+
 REPORT_SQL = {
+    "automated_traffic": AUTOMATED_TRAFFIC_SQL,
     "ordered_funnel": ORDERED_FUNNEL_SQL,
     "seasonal_revenue_anomalies": SEASONAL_REVENUE_ANOMALIES_SQL,
     "anomaly_drivers": ANOMALY_DRIVERS_SQL,

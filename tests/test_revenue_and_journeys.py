@@ -6,7 +6,7 @@ import random
 from collections import Counter
 from itertools import combinations
 
-from clickpath.operators import baskets, cohorts, drivers, identity, ordered_funnel, seasonal, sessions, staging
+from clickpath.operators import automated, baskets, cohorts, drivers, identity, ordered_funnel, seasonal, sessions, staging
 from clickpath.operators.funnels import FUNNEL_STEPS
 from rawrows import hit, micros, raw_frame
 
@@ -112,3 +112,14 @@ def test_survival_of_made_up_purchasers(spark):
     # a and b come back after 2 days; c is seen for 4 days and d for 1 without a second purchase.
     assert [(r.days_since_first, r.at_risk, r.repurchased) for r in found] == [(0, 4, 0), (1, 4, 0), (2, 3, 2), (3, 1, 0), (4, 1, 0)]
     assert [round(r.remaining_share, 9) for r in found] == [1, 1, *[round(1 / 3, 9)] * 3]
+
+
+def test_rhythm_of_made_up_devices(spark):
+    at = lambda device, seconds: [hit(device, micros(seconds=s)) for s in seconds]
+    steady = at("steady", range(0, 600, 60))  # nine pauses of a minute
+    fast = at("fast", [0, 1, 3, 6, 10, 15, 21])  # pauses 1 to 6
+    human = at("human", [0, 20, 50, 90, 5000, 5100, 5100.9])  # 20, 30, 40, then a new visit, 100 and 0
+    rows = [*steady, *fast, *human, *at("few", [0, 1]), *at(None, range(9)), *steady[:3]]
+    found = automated.automated_traffic(staging.stage_events(raw_frame(spark, rows)), min_gaps=5).collect()
+    assert {r.anonymous_id: tuple(r)[1:] for r in found} == {
+        "steady": (10, 9, 60.0, 1.0, True), "fast": (7, 6, 3.5, 1 / 6, True), "human": (7, 5, 30.0, 0.2, False)}
