@@ -173,7 +173,18 @@ SELECT d AS anonymous_id, events, gaps, m AS median_gap_seconds, most / gaps AS
        m < 10 OR most / gaps >= 0.5 AS is_automated
 FROM devices JOIN same USING (d) WHERE gaps >= 30"""
 
+ORDER_RECONCILIATION_SQL = _with(STAGED) + """,
+hits AS (SELECT *, event_timestamp - lag(event_timestamp) OVER o AS pause FROM staged WHERE event_name = 'purchase'
+         WINDOW o AS (PARTITION BY anonymous_id, transaction_id ORDER BY event_timestamp, event_id)),
+placed AS (SELECT *, count(*) FILTER (WHERE pause IS NULL OR pause > 60000000) OVER (
+             PARTITION BY anonymous_id, transaction_id ORDER BY event_timestamp, event_id ROWS UNBOUNDED PRECEDING) AS i FROM hits)
+SELECT arg_min(event_id, (event_timestamp, event_id)) AS event_id, min(event_time) AS order_time, anonymous_id, transaction_id,
+       (list(purchase_revenue ORDER BY event_timestamp, event_id))[1] AS order_revenue, sum(purchase_revenue) AS reported_revenue,
+       count(*) AS hits
+FROM placed GROUP BY anonymous_id, transaction_id, i"""
+
 REPORT_SQL = {
+    "order_reconciliation": ORDER_RECONCILIATION_SQL,
     "automated_traffic": AUTOMATED_TRAFFIC_SQL,
     "ordered_funnel": ORDERED_FUNNEL_SQL,
     "seasonal_revenue_anomalies": SEASONAL_REVENUE_ANOMALIES_SQL,

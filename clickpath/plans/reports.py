@@ -6,8 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clickpath.functions.columns import DAY_MICROS, exact_sum
-from clickpath.operators import (anomalies, attribution, audiences, automated, baskets, cohorts, drivers, products, propensity,
-                                 quality, seasonal, sessions, spend)
+from clickpath.operators import (anomalies, attribution, audiences, automated, baskets, cohorts, drivers, orders, products,
+                                 propensity, quality, seasonal, sessions, spend)
 from clickpath.operators import ordered_funnel as ordered
 from clickpath.plans.jobs import Pipeline
 from clickpath.session import output_root
@@ -103,6 +103,10 @@ def automated_traffic(spark: SparkSession, data_dir: str, min_gaps: int = 30) ->
     return automated.automated_traffic(Pipeline(spark, data_dir).staged, min_gaps)
 
 
+def order_reconciliation(spark: SparkSession, data_dir: str, resend_seconds: int = 60) -> DataFrame:
+    return orders.order_reconciliation(Pipeline(spark, data_dir).staged, resend_seconds)
+
+
 def executive_overview(spark: SparkSession, data_dir: str, as_of: str | None = None, root: str | None = None) -> DataFrame:
     """Publish the marts, check them, and return one row of headline figures taken from the stored tables.
 

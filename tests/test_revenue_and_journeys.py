@@ -6,7 +6,7 @@ import random
 from collections import Counter
 from itertools import combinations
 
-from clickpath.operators import automated, baskets, cohorts, drivers, identity, ordered_funnel, seasonal, sessions, staging
+from clickpath.operators import automated, baskets, cohorts, drivers, identity, ordered_funnel, orders, seasonal, sessions, staging
 from clickpath.operators.funnels import FUNNEL_STEPS
 from rawrows import hit, micros, raw_frame
 
@@ -123,3 +123,14 @@ def test_rhythm_of_made_up_devices(spark):
     found = automated.automated_traffic(staging.stage_events(raw_frame(spark, rows)), min_gaps=5).collect()
     assert {r.anonymous_id: tuple(r)[1:] for r in found} == {
         "steady": (10, 9, 60.0, 1.0, True), "fast": (7, 6, 3.5, 1 / 6, True), "human": (7, 5, 30.0, 0.2, False)}
+
+
+def test_resent_purchases_are_one_order(spark):
+    buy = lambda device, seconds, txn, revenue: hit(device, micros(seconds=seconds), "purchase", txn=txn, revenue=revenue)
+    rows = [buy("a", 0, "1", 5.0), buy("a", 60, "1", 5.0), buy("a", 120, "1", 5.0), buy("a", 181, "1", 7.0), buy("b", 0, "1", None),
+            buy("a", 30, None, 2.0), buy(None, 30, None, 3.0), buy(None, 31, None, 3.0), buy("a", 30, "null", 4.0)]
+    found = orders.order_reconciliation(staging.stage_events(raw_frame(spark, [*rows, rows[0]]))).collect()
+    assert {r.event_id: tuple(r)[2:] for r in found} == {
+        rows[0]["event_id"]: ("a", "1", 5.0, 20.0, 4), rows[3]["event_id"]: ("a", "1", 7.0, 7.0, 1),
+        rows[4]["event_id"]: ("b", "1", None, None, 1), rows[5]["event_id"]: ("a", None, 2.0, 2.0, 1),
+        rows[6]["event_id"]: (None, None, 3.0, 6.0, 2), rows[8]["event_id"]: ("a", "null", 4.0, 4.0, 1)}
