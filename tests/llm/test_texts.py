@@ -212,17 +212,67 @@ def test_mix_meets_its_targets(spark):
 # --- licences -------------------------------------------------------------------------------------------------------
 
 def test_licences_come_from_the_text_or_the_nearest_directory(spark):
-    mit, gpl = licenses.TEMPLATES[1][1], licenses.TEMPLATES[5][1]
+    longest = lambda name: max((text for license, text in licenses.TEMPLATES if license == name), key=len)
+    mit, gpl = longest("MIT"), longest("GPL-3.0")
     files = [("LICENSE", mit), ("a/x.py", "code"), ("a/b/COPYING", gpl), ("a/b/c/y.py", None), ("a/b/c/y.py", None),
              ("a/b/z.py", "code\n# Licensed under the Apache License, Version 2.0.\ncode"), ("a/bc/w.py", ""),
-             ("q/LICENSE", "All rights reserved"), (None, mit), ("", "")]
+             ("q/LICENSE", "Proprietary. All rights reserved."), ("q/r/v.py", "code"), ("e/LICENSE", " "), ("e/u.py", "code"),
+             ("n/NOTICE", "Thanks to all authors"), ("n/license.py", "code"), (None, mit), ("", "")]
     found = licenses.scan_licenses(spark.createDataFrame(files, "path string, text string")).collect()
     got = sorted((r["path"], r["license"], r["origin"], r["origin_path"]) for r in found if r["path"])
     assert got == sorted([
         ("LICENSE", "MIT", "file", None), ("a/x.py", "MIT", "inherited", "LICENSE"), ("a/b/COPYING", "GPL-3.0", "file", None),
         *[("a/b/c/y.py", "GPL-3.0", "inherited", "a/b/COPYING")] * 2, ("a/b/z.py", "Apache-2.0", "header", None),
-        ("a/bc/w.py", "MIT", "inherited", "LICENSE"), ("q/LICENSE", "MIT", "inherited", "LICENSE")], key=str) or got
+        ("a/bc/w.py", "MIT", "inherited", "LICENSE"), ("q/LICENSE", "unknown", "file", None),
+        ("q/r/v.py", "unknown", "inherited", "q/LICENSE"), ("e/LICENSE", "MIT", "inherited", "LICENSE"),
+        ("e/u.py", "MIT", "inherited", "LICENSE"), ("n/NOTICE", "MIT", "inherited", "LICENSE"),
+        ("n/license.py", "MIT", "inherited", "LICENSE")])
     assert len(found) == len(files) - 1
+    assert licenses.scan_licenses(spark.createDataFrame([], "path string, text string")).count() == 0
+
+
+def gnu_header(kind, version):
+    return textwrap.indent(textwrap.fill(
+        f"This program is free software; you can redistribute it and/or modify it under the terms of the GNU {kind}General "
+        f"Public License as published by the Free Software Foundation; either version {version} of the License, or (at your "
+        "option) any later version. This program is distributed in the hope that it will be useful, but WITHOUT ANY "
+        "WARRANTY; without even the implied warranty of MERCHANTABILITY or FITNESS FOR A PARTICULAR PURPOSE. See the GNU "
+        f"{kind}General Public License for more details.", 72), "# ")
+
+
+BSD = """Copyright (c) 2020, The Authors. All rights reserved.
+
+Redistribution and use in source and binary forms, with or without modification, are permitted provided that the following
+conditions are met:
+
+1. Redistributions of source code must retain the above copyright notice, this list of conditions and the following disclaimer.
+
+2. Redistributions in binary form must reproduce the above copyright notice, this list of conditions and the following
+disclaimer in the documentation and/or other materials provided with the distribution.
+"""
+THIRD_CLAUSE = """
+3. Neither the name of the copyright holder nor the names of its contributors may be used to endorse or promote products
+derived from this software without specific prior written permission.
+"""
+
+
+def test_close_licences_are_told_apart(spark):
+    cc = "This work is licensed under a Creative Commons {} 4.0 International License."
+    files = {"gpl2.py": (gnu_header("", "2"), "GPL-2.0"), "gpl3.py": (gnu_header("", "3"), "GPL-3.0"),
+             "lgpl2.py": (gnu_header("Lesser ", "2.1"), "LGPL-2.1"), "lgpl3.py": (gnu_header("Lesser ", "3"), "LGPL-3.0"),
+             "agpl.py": (gnu_header("Affero ", "3"), "AGPL-3.0"),
+             "bsd2.txt": (BSD, "BSD-2-Clause"), "bsd3.txt": (BSD + THIRD_CLAUSE, "BSD-3-Clause"),
+             "2/LICENSE": (BSD, "BSD-2-Clause"), "3/LICENSE": (BSD + THIRD_CLAUSE, "BSD-3-Clause"),
+             "by.txt": (cc.format("Attribution"), "CC-BY-4.0"), "sa.txt": (cc.format("Attribution-ShareAlike"), "CC-BY-SA-4.0"),
+             "ncnd.txt": (cc.format("Attribution-NonCommercial-NoDerivatives"), "CC-BY-NC-ND-4.0"),
+             "short.txt": ("Texts are licensed under CC BY-SA 3.0.", "CC-BY-SA-3.0"),
+             "g/COPYING": ("  GNU GENERAL PUBLIC LICENSE\n    Version 3, 29 June 2007\n\n" + sentence(1) * 30
+                           + " use the GNU Lesser General Public License instead of this License.", "GPL-3.0"),
+             "m/LICENSE": (licenses.TEMPLATES[1][1], "MIT"),
+             "m/spdx.c": ("// SPDX-License-Identifier: GPL-3.0-or-later\nint x;", "GPL-3.0-or-later"),
+             "m/two.c": ("/* SPDX-License-Identifier: MIT OR Apache-2.0 */", "MIT OR Apache-2.0")}
+    found = licenses.scan_licenses(spark.createDataFrame([(k, t) for k, (t, _) in files.items()], "path string, text string"))
+    assert {r["path"]: r["license"] for r in found.collect()} == {k: name for k, (_, name) in files.items()}
 
 
 def test_statements_are_found_in_wrapped_headers_and_long_lines(spark):
