@@ -57,8 +57,8 @@ def session_runs(staged: DataFrame, gap_minutes: int = 30, bucket_micros: int =
         F.min(first).alias("_first")).drop("_hour", "_run")
 
 
-def merge_runs(runs: DataFrame, gap_minutes: int = 30) -> DataFrame:
-    """Session table (published columns plus `session_index`) from runs.
+def join_runs(runs: DataFrame, gap_minutes: int = 30) -> DataFrame:
+    """The longest runs that the given ones make together: one per session, with its `session_index`.
 
     A device has few runs per hour however many events it sends, so its runs
     are ordered in one window. A run opens a session when it starts late enough
@@ -71,18 +71,23 @@ def merge_runs(runs: DataFrame, gap_minutes: int = 30) -> DataFrame:
     index = F.sum("_opens").over(in_order.rowsBetween(Window.unboundedPreceding, 0))
     numbered = runs.withColumn("_opens", opens).withColumn(
         "session_index", F.when(F.col("anonymous_id").isNotNull(), index))
-    merged = numbered.groupBy("anonymous_id", "session_index").agg(
+    return numbered.groupBy("anonymous_id", "session_index").agg(
         F.min("session_start_time").alias("session_start_time"), F.max("session_end_time").alias("session_end_time"),
         *[F.sum(c).cast("long").alias(c) for c in ("events_in_session", "total_purchases")],
-        F.sum("session_revenue").cast("double").alias("session_revenue"),
+        F.sum("session_revenue").alias("session_revenue"),
         F.max("primary_device").alias("primary_device"), F.max("geo_country").alias("geo_country"),
         F.min("_first").alias("_first"))
-    return merged.select(
+
+
+def merge_runs(runs: DataFrame, gap_minutes: int = 30) -> DataFrame:
+    """Session table (published columns plus `session_index`) from runs."""
+    return join_runs(runs, gap_minutes).select(
         "anonymous_id",
         F.concat("anonymous_id", F.lit("-"), F.col("session_index").cast("string")).alias("custom_session_id"),
-        "session_start_time", "session_end_time", "events_in_session", "total_purchases", "session_revenue",
-        "primary_device", "geo_country", F.col("_first.param_source").alias("start_source"),
-        F.col("_first.param_medium").alias("start_medium"), "session_index")
+        "session_start_time", "session_end_time", "events_in_session", "total_purchases",
+        F.col("session_revenue").cast("double").alias("session_revenue"), "primary_device", "geo_country",
+        F.col("_first.param_source").alias("start_source"), F.col("_first.param_medium").alias("start_medium"),
+        "session_index")
 
 
 def sessions_from_staged(staged: DataFrame, gap_minutes: int = 30) -> DataFrame:

@@ -4,10 +4,13 @@ import pyarrow.parquet as pq
 import pytest
 
 from clickpath.plans import jobs
+from clickpath.sources import store
 from clickpath.streaming import streams
 from clickpath.streaming.state import BatchTable
 from compare import spark_rows
 
+TABLES = {"stream_sessions": "sessions", "stream_daily_revenue": "daily_revenue", "stream_revenue_alerts": "alerts",
+          "stream_funnel_summary": "funnel", "stream_identity_map": "identity_map"}
 BATCH_JOBS = {
     "stream_sessions": jobs.summarize_sessions,
     "stream_daily_revenue": jobs.daily_revenue,
@@ -39,6 +42,7 @@ def test_stop_restart_and_new_file(spark, export, small_dir, scratch, name, monk
     put_files(table, folder, range(5))
     run = lambda: getattr(streams, name)(spark, str(folder), root=scratch, max_files_per_trigger=2)
     write = BatchTable.write
+    monkeypatch.setattr(BatchTable, "most_versions", 2)  # the second run merges its batches, the third reads them so
 
     def write_and_stop(self, df, batch_id):
         write(self, df, batch_id)
@@ -50,8 +54,11 @@ def test_stop_restart_and_new_file(spark, export, small_dir, scratch, name, monk
         with pytest.raises(Exception, match="stopped after the table write"):
             run()
     run()
+    assert any("-merged-" in folder for folder in store.list_children(spark, f"{scratch}/batches"))
     put_files(table, folder, [5])
-    assert _sorted(run()) == _sorted(BATCH_JOBS[name](spark, small_dir))
+    expected = _sorted(BATCH_JOBS[name](spark, small_dir))
+    assert _sorted(run()) == expected
+    assert _sorted(streams.stored_table(spark, scratch, TABLES[name])) == expected
 
 
 def test_dedup_takes_up_new_files_and_adds_nothing_twice(spark, export, scratch):
