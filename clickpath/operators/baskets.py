@@ -140,3 +140,31 @@ def frequent_item_sets(items: DataFrame, min_count: int = 5, min_items: int = 3)
     return (found.where(F.size("items") >= min_items)
             .select(F.sort_array("items").alias("items"), F.size("items").alias("item_count"), F.col("freq").alias("txn_count"))
             .withColumn("support", F.col("txn_count") / total_transactions(items).scalar()))
+
+
+def basket_value_uplift(staged_items: DataFrame, products: DataFrame) -> DataFrame:
+    """Mean order value of baskets with and without each of a few products (`item_name`, of bounded number).
+
+    `staged_items` has the device, transaction id, revenue and item names of purchase hits. Hits of a device with one
+    transaction id are one basket, so orders of different devices under a placeholder id stay apart; its value is the
+    highest revenue reported for it, which counts an order sent twice once. Baskets without value or items are left out.
+    """
+    wanted = F.coalesce(products.agg(F.collect_set("item_name")).scalar(), F.array().cast("array<string>"))
+    lines = staged_items.select("anonymous_id", "transaction_id", "purchase_revenue", (F.size("item_names") > 0).alias("filled"),
+                                F.explode_outer(F.array_intersect("item_names", wanted)).alias("item_name"))
+    # At most the few wanted names are kept per basket, however many hits share its key.
+    found = (lines.groupBy("anonymous_id", "transaction_id")
+             .agg(F.max("purchase_revenue").cast("decimal(38,18)").alias("value"), F.max("filled").alias("filled"),
+                  F.collect_set("item_name").alias("names"))
+             .where(F.col("filled") & F.col("value").isNotNull()))
+    # Each basket counts for all baskets (NULL) and for every product in it.
+    sums = (found.select("value", F.explode(F.concat(F.array(F.lit(None).cast("string")), "names")).alias("item_name"))
+            .groupBy("item_name").agg(F.count(F.lit(1)).alias("n"), F.sum("value").alias("total")))
+    every = sums.where("item_name is null").select(F.col("n").alias("all_n"), F.col("total").alias("all_total"))
+    without = F.coalesce("all_n", F.lit(0)) - F.coalesce("n", F.lit(0))
+    rest = F.col("all_total") - F.coalesce("total", F.lit(0))
+    return (products.select("item_name").join(sums, "item_name", "left").join(every, F.lit(True), "left")  # one row
+            .select("item_name", F.coalesce("n", F.lit(0)).alias("baskets_with"), without.alias("baskets_without"),
+                    F.try_divide(F.col("total").cast("double"), F.col("n")).alias("mean_value_with"),
+                    F.try_divide(rest.cast("double"), without).alias("mean_value_without"))
+            .withColumn("value_uplift", F.col("mean_value_with") - F.col("mean_value_without")))

@@ -140,3 +140,17 @@ def customer_health(sessions: DataFrame, as_of, compat: bool = False, sigmas: fl
     """The customer health mart: metrics, scores, segment and churn flag of every purchasing device."""
     scored = rfm_segments(rfm_scores(customer_metrics(sessions, as_of, compat)))
     return scored.withColumn("is_high_churn_risk", churn_flag(sigmas)).select(*HEALTH_COLUMNS)
+
+
+def churn_flag_backtest(health: DataFrame, later_purchases: DataFrame) -> DataFrame:
+    """How many customers of each segment and churn flag came back to buy, and for how much.
+
+    `health` is the customer health mart as of an earlier time, `later_purchases` the purchase hits since.
+    """
+    came_back = (later_purchases.where(F.col("anonymous_id").isNotNull()).groupBy("anonymous_id")
+                 .agg(F.lit(True).alias("returned"), F.sum(F.col("purchase_revenue").cast(MONEY_TYPE)).alias("revenue")))
+    return (health.where(F.col("anonymous_id").isNotNull()).join(came_back, "anonymous_id", "left")
+            .groupBy("rfm_segment", "is_high_churn_risk")
+            .agg(F.count(F.lit(1)).alias("devices"), F.count("returned").alias("returned"),
+                 (F.count("returned") / F.count(F.lit(1))).alias("return_rate"),
+                 F.coalesce(F.sum("revenue").cast("double"), F.lit(0.0)).alias("revenue_after")))

@@ -39,3 +39,19 @@ def channel_return_on_spend(spend: DataFrame, credits: DataFrame, customers: Dat
         F.sum("new_customers").alias("new_customers"))
         .withColumns({"return_on_spend": F.try_divide("attributed_revenue", "spend"),
                       "acquisition_cost": F.try_divide("spend", "new_customers")}))
+
+
+def spend_budget_shift(returns: DataFrame, shift_pct: float = 10) -> DataFrame:
+    """What each channel's budget would earn with another: `shift_pct` percent of a month's spend moves at the return of either.
+
+    One row per month and ordered pair of its channels with spend.
+    """
+    spending = returns.where((F.col("spend") > 0) & F.col("channel").isNotNull())
+    giving = spending.select("month", F.col("channel").alias("from_channel"), F.col("return_on_spend").alias("lost"),
+                             (F.col("spend") * shift_pct / 100).alias("shifted_spend"))
+    taking = spending.select("month", F.col("channel").alias("to_channel"), F.col("return_on_spend").alias("gained"))
+    return (giving.join(taking, "month").where(F.col("from_channel") != F.col("to_channel"))
+            .select("month", "from_channel", "to_channel", "shifted_spend",
+                    (F.col("shifted_spend") * F.col("lost")).alias("revenue_lost"),
+                    (F.col("shifted_spend") * F.col("gained")).alias("revenue_gained"))
+            .withColumn("revenue_change", F.col("revenue_gained") - F.col("revenue_lost")))

@@ -1,7 +1,7 @@
 """DuckDB SQL for the reports, in plainer forms than the Spark jobs; the tests compare both."""
 
-from clickpath.plans.sql_equivalents import (CREDITS, DAILY, IDENTITIES, PURCHASES_RESOLVED, RETENTION, SESSION_BASE, STAGED,
-                                             TOUCHPOINTS, _bands, _with)
+from clickpath.plans.sql_equivalents import (CREDITS, DAILY, IDENTITIES, PURCHASES_RESOLVED, RETENTION, RULE_ITEMS_SQL,
+                                             SESSION_BASE, STAGED, TOUCHPOINTS, _bands, _with)
 
 MODELS = """(VALUES ('First Touch', 1), ('Last Touch', 2), ('Linear', 3), ('U-Shaped', 4), ('Time Decay', 5)) m(model, i)"""
 BY_MODEL = f"""SELECT channel, model, sum([first_touch_revenue, last_touch_revenue, linear_revenue, ushaped_revenue,
@@ -183,7 +183,29 @@ SELECT arg_min(event_id, (event_timestamp, event_id)) AS event_id, min(event_tim
        count(*) AS hits
 FROM placed GROUP BY anonymous_id, transaction_id, i"""
 
+SPEND_BUDGET_SHIFT_SQL = f"""
+WITH returns AS MATERIALIZED (SELECT * FROM ({CHANNEL_RETURN_ON_SPEND_SQL}) WHERE spend > 0 AND channel IS NOT NULL)
+SELECT a.month, a.channel AS from_channel, b.channel AS to_channel, a.spend / 10 AS shifted_spend,
+       a.attributed_revenue / 10 AS revenue_lost, a.spend / 10 * b.attributed_revenue / b.spend AS revenue_gained,
+       a.spend / 10 * b.attributed_revenue / b.spend - a.attributed_revenue / 10 AS revenue_change
+FROM returns a JOIN returns b ON a.month = b.month AND a.channel <> b.channel"""
+
+BASKET_VALUE_UPLIFT_SQL = f"""
+WITH top AS MATERIALIZED (SELECT item_name FROM ({RULE_ITEMS_SQL})),
+hits AS (SELECT user_pseudo_id AS d, ecommerce.transaction_id AS t, ecommerce.purchase_revenue_in_usd AS r,
+                list_transform(items, lambda i: i.item_name) AS names
+         FROM web_events WHERE event_name = 'purchase' AND ecommerce.transaction_id IS NOT NULL),
+orders AS (SELECT max(r) AS v, flatten(list(names)) AS names FROM hits GROUP BY d, t
+           HAVING max(r) IS NOT NULL AND max(len(names)) > 0),
+both_kinds AS (SELECT item_name, v, coalesce(list_contains(names, item_name), false) AS has FROM top, orders)
+SELECT item_name, count(*) FILTER (WHERE has) AS baskets_with, count(*) FILTER (WHERE NOT has) AS baskets_without,
+       avg(v) FILTER (WHERE has) AS mean_value_with, avg(v) FILTER (WHERE NOT has) AS mean_value_without,
+       avg(v) FILTER (WHERE has) - avg(v) FILTER (WHERE NOT has) AS value_uplift
+FROM both_kinds GROUP BY item_name"""
+
 REPORT_SQL = {
+    "spend_budget_shift": SPEND_BUDGET_SHIFT_SQL,
+    "basket_value_uplift": BASKET_VALUE_UPLIFT_SQL,
     "order_reconciliation": ORDER_RECONCILIATION_SQL,
     "automated_traffic": AUTOMATED_TRAFFIC_SQL,
     "ordered_funnel": ORDERED_FUNNEL_SQL,

@@ -6,11 +6,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clickpath.functions.columns import DAY_MICROS, exact_sum
-from clickpath.operators import (anomalies, attribution, audiences, automated, baskets, cohorts, drivers, orders, products,
-                                 propensity, quality, seasonal, sessions, spend)
+from clickpath.operators import (anomalies, attribution, audiences, automated, baskets, change_points, cohorts, customers,
+                                 drivers, lifetime, orders, page_paths, products, propensity, quality, seasonal, sessions,
+                                 spend, staging)
 from clickpath.operators import ordered_funnel as ordered
 from clickpath.plans.jobs import Pipeline
-from clickpath.session import output_root
+from clickpath.session import materialize, output_root
 from clickpath.sources import store
 from clickpath.sources.events import read_checks, table_path
 
@@ -59,15 +60,57 @@ def data_driven_attribution(spark: SparkSession, data_dir: str) -> DataFrame:
     return attribution.data_driven_attribution(Pipeline(spark, data_dir).sessions)
 
 
+def _score_micros(staged: DataFrame, horizon_days: int, score_time: str | None) -> int:
+    if score_time is None:
+        return (staged.agg(F.max("event_timestamp")).first()[0] or 0) - horizon_days * DAY_MICROS
+    return staged.sparkSession.range(1).select(F.unix_micros(F.lit(score_time).cast("timestamp"))).first()[0]
+
+
 def repurchase_propensity(spark: SparkSession, data_dir: str, horizon_days: int = 90,
                           score_time: str | None = None) -> DataFrame:
     """Purchase probability of every device at `score_time` (UTC), by default one horizon before the latest event."""
     staged = Pipeline(spark, data_dir).staged
-    if score_time is None:
-        score_micros = (staged.agg(F.max("event_timestamp")).first()[0] or 0) - horizon_days * DAY_MICROS
-    else:
-        score_micros = spark.range(1).select(F.unix_micros(F.lit(score_time).cast("timestamp"))).first()[0]
-    return propensity.repurchase_propensity(staged, score_micros, horizon_days)
+    return propensity.repurchase_propensity(staged, _score_micros(staged, horizon_days, score_time), horizon_days)
+
+
+def expected_lifetime_value(spark: SparkSession, data_dir: str, horizon_days: int = 90,
+                            score_time: str | None = None) -> DataFrame:
+    """Purchases and revenue to expect from `score_time` (UTC) on, by default one horizon before the latest event."""
+    staged = Pipeline(spark, data_dir).staged
+    return lifetime.expected_lifetime_value(staged, _score_micros(staged, horizon_days, score_time), horizon_days)
+
+
+def page_path_patterns(spark: SparkSession, data_dir: str, min_count: int = 5, min_share: float = 0.001) -> DataFrame:
+    journeys = materialize(page_paths.purchase_journeys(Pipeline(spark, data_dir).staged))
+    return page_paths.page_path_patterns(journeys, min_count, min_share)
+
+
+def revenue_change_points(spark: SparkSession, data_dir: str, min_days: int = 14) -> DataFrame:
+    p = Pipeline(spark, data_dir)
+    daily = materialize(anomalies.daily_channel_revenue(p.staged, p.sessions))
+    return change_points.revenue_change_points(daily, min_days)
+
+
+def churn_flag_backtest(spark: SparkSession, data_dir: str, horizon_days: int = 90, score_time: str | None = None) -> DataFrame:
+    """Customer health as of `score_time` (UTC), set against purchases in the horizon after it, both ends included."""
+    staged = Pipeline(spark, data_dir).staged
+    score, ts = _score_micros(staged, horizon_days, score_time), F.col("event_timestamp")
+    health = customers.customer_health(sessions.sessions_from_staged(staged.where(ts < score)), F.timestamp_micros(F.lit(score)))
+    later = staging.purchase_events(staged).where((ts >= score) & (ts <= score + horizon_days * DAY_MICROS))
+    return customers.churn_flag_backtest(health, later)
+
+
+def basket_value_uplift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Order values with and without each product of the top rules."""
+    p = Pipeline(spark, data_dir)
+    purchases = p.raw.where((F.col("event_name") == staging.PURCHASE) & F.col("ecommerce.transaction_id").isNotNull()).select(
+        F.col("user_pseudo_id").alias("anonymous_id"), "ecommerce.transaction_id",
+        F.col("ecommerce.purchase_revenue_in_usd").alias("purchase_revenue"), F.col("items.item_name").alias("item_names"))
+    return baskets.basket_value_uplift(purchases, materialize(baskets.rule_items(baskets.top_rules(p.rules))))
+
+
+def spend_budget_shift(spark: SparkSession, data_dir: str, shift_pct: float = 10) -> DataFrame:
+    return spend.spend_budget_shift(materialize(channel_return_on_spend(spark, data_dir)), shift_pct)
 
 
 def channel_return_on_spend(spark: SparkSession, data_dir: str) -> DataFrame:
