@@ -53,10 +53,8 @@ def purchase_touch_attribution(staged: DataFrame, identities: DataFrame) -> Data
     ).distinct()
 
 
-def journey_touchpoints(staged: DataFrame, sessions: DataFrame, lookback_days: int | None = None) -> DataFrame:
-    """Conversion x earlier-session pairs, ranked per transaction, with the session's device category.
-
-    `lookback_days` keeps only sessions that started at most that many times 24 hours before the purchase.
+def journey_pairs(staged: DataFrame, sessions: DataFrame) -> DataFrame:
+    """Conversion x earlier-session pairs, with the session's device category; not ranked yet.
 
     The range join (same device, session start <= purchase time) is done in
     two equi-joins so that a device with a huge number of sessions is spread
@@ -64,9 +62,7 @@ def journey_touchpoints(staged: DataFrame, sessions: DataFrame, lookback_days: i
     device was active (at most one row per device and day, a partial aggregate
     straight from the events, so the session table is not read twice), then
     joined to the sessions on (device, session-start day); days without a
-    session start simply find no partner. Ranking per transaction is bucketed by
-    session-start day, because a shared placeholder transaction id can gather
-    a large share of all pairs.
+    session start simply find no partner.
     """
     conversions = (purchase_events(staged)
                    .where(F.col("transaction_id").isNotNull() & F.col("anonymous_id").isNotNull())
@@ -83,10 +79,21 @@ def journey_touchpoints(staged: DataFrame, sessions: DataFrame, lookback_days: i
                    .select("anonymous_id", time_bucket("event_timestamp", DAY_MICROS).alias("_day")).distinct())
     conversion_days = (conversions.join(device_days, on="anonymous_id", how="inner")
                        .where(F.col("_day") <= time_bucket("_conv_us", DAY_MICROS)))
-    pairs = (conversion_days.join(touch_sessions, on=["anonymous_id", "_day"], how="inner")
-             .where(F.col("_start_us") <= F.col("_conv_us")))
-    if lookback_days is not None:
-        pairs = pairs.where(F.col("_conv_us") - F.col("_start_us") <= F.lit(lookback_days * DAY_MICROS))
+    return (conversion_days.join(touch_sessions, on=["anonymous_id", "_day"], how="inner")
+            .where(F.col("_start_us") <= F.col("_conv_us")))
+
+
+def within_lookback(pairs: DataFrame, days: int) -> DataFrame:
+    """Pairs whose session started at most `days` times 24 hours before the purchase."""
+    return pairs.where(F.col("_conv_us") - F.col("_start_us") <= F.lit(days * DAY_MICROS))
+
+
+def rank_touchpoints(pairs: DataFrame) -> DataFrame:
+    """Pairs numbered in time within their transaction.
+
+    The numbering is bucketed by session-start day, because a shared placeholder
+    transaction id can gather a large share of all pairs.
+    """
     ranked = bucketed_row_number(
         pairs, ["transaction_id"], F.col("_day"),
         [F.col("session_start_time").asc(), F.col("custom_session_id").asc(),
@@ -95,6 +102,11 @@ def journey_touchpoints(staged: DataFrame, sessions: DataFrame, lookback_days: i
     return ranked.select(*TOUCHPOINT_COLUMNS, "primary_device")
 
 
+def journey_touchpoints(staged: DataFrame, sessions: DataFrame) -> DataFrame:
+    """Every conversion's journey: its earlier sessions, ranked."""
+    return rank_touchpoints(journey_pairs(staged, sessions))
+
+
 def conversion_touchpoints(staged: DataFrame, sessions: DataFrame) -> DataFrame:
     """Published shape of the journeys."""
     return journey_touchpoints(staged, sessions).select(*TOUCHPOINT_COLUMNS)

@@ -51,9 +51,10 @@ def cohort_retention_by_channel(spark: SparkSession, data_dir: str) -> DataFrame
 
 def attribution_lookback_window(spark: SparkSession, data_dir: str, lookback_days: int = 30) -> DataFrame:
     p = Pipeline(spark, data_dir)
-    by_model = lambda credits: attribution.attribution_by_model(attribution.channel_attribution(credits))
-    limited = attribution.attribution_credits(attribution.journey_touchpoints(p.staged, p.sessions, lookback_days))
-    return attribution.lookback_comparison(by_model(limited), by_model(p.credits))
+    by_model = lambda pairs: attribution.attribution_by_model(attribution.channel_attribution(
+        attribution.attribution_credits(attribution.rank_touchpoints(pairs))))
+    pairs = materialize(attribution.journey_pairs(p.staged, p.sessions))  # both columns come from these
+    return attribution.lookback_comparison(by_model(attribution.within_lookback(pairs, lookback_days)), by_model(pairs))
 
 
 def data_driven_attribution(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -19,8 +19,6 @@ merged again and adds nothing.
 
 from __future__ import annotations
 
-from functools import reduce
-
 from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
@@ -89,9 +87,9 @@ class EventMerge:
         versions = store.finished_versions(self.spark, self.table)
         if not versions:
             return self.spark.createDataFrame([], RAW_EVENT_SCHEMA)
-        parts = [self.spark.read.schema(RAW_EVENT_SCHEMA).parquet(v).select(*RAW_EVENT_SCHEMA.fieldNames())
-                 for v in versions]
-        return reduce(DataFrame.unionByName, parts)
+        # All commits in one scan; below the table, each folder's run and export day are partition columns.
+        rows = self.spark.read.schema(RAW_EVENT_SCHEMA).option("basePath", self.table).parquet(*versions)
+        return rows.select(*RAW_EVENT_SCHEMA.fieldNames())
 
     def pending(self, raw: DataFrame) -> list[Row]:
         """Export days whose rows are not those recorded as merged, in ascending order, the NULL day last.
