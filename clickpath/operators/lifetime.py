@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from clickpath.functions.columns import DAY_MICROS
 from clickpath.operators.sessions import sessionize
 from clickpath.operators.staging import PURCHASE
+from clickpath.session import materialize
 
 # Classes of days and of purchases double in width; the last one is open.
 CLASSES = 13
@@ -55,11 +56,12 @@ def expected_lifetime_value(staged: DataFrame, score_micros: int, horizon_days:
         F.max((bought & before & ~earlier).cast("int")).alias("recent"), F.max((bought & ~before).cast("int")).alias("later"),
         revenue(before).alias("past_revenue"), revenue(~before).alias("later_revenue"))
     age = lambda start, visit: _class_of(F.floor((F.lit(start) - F.max(visit)) / DAY_MICROS))
-    devices = visits.groupBy("anonymous_id").agg(
+    # One row per purchaser, read twice: to learn the rates and to apply them.
+    devices = materialize(visits.groupBy("anonymous_id").agg(
         age(score_micros - horizon, "earlier_visit").alias("earlier_age"), age(score_micros, "visit").alias("age"),
         *[F.sum(c).alias(c) for c in ("earlier", "past", "recent", "later")],
         *[F.coalesce(F.sum(c).cast("double"), F.lit(0.0)).alias(c) for c in ("past_revenue", "later_revenue")]
-    ).where(F.col("past") > 0)
+    ).where(F.col("past") > 0))
 
     learned = devices.groupBy(
         F.when(F.col("earlier") > 0, F.col("earlier_age")).alias("age"), _class_of(F.col("earlier")).alias("frequency")).agg(
