@@ -104,6 +104,14 @@ def test_item_sets_equal_all_subsets(spark):
     assert baskets.frequent_item_sets(items, 61).count() == baskets.frequent_item_sets(items.limit(0)).count() == 0
 
 
+def test_item_sets_with_a_placeholder_basket_of_all_products(spark):
+    names = [f"product {n:03}" for n in range(900)]  # each is bought in one order of three and under the placeholder id
+    rows = [("(not set)", name) for name in names] + [(str(n // 3), name) for n, name in enumerate(names)]
+    found = baskets.frequent_item_sets(spark.createDataFrame(rows, "transaction_id string, item_name string"), 2).collect()
+    assert sorted(r["items"] for r in found) == [names[n:n + 3] for n in range(0, 900, 3)]
+    assert {(r.item_count, r.txn_count) for r in found} == {(3, 2)}
+
+
 def test_survival_of_made_up_purchasers(spark):
     buy = lambda device, days: hit(device, micros(days=days), "purchase", revenue=1.0)
     rows = [buy("a", 0), buy("a", 2.5), buy("b", 0), buy("b", 2), buy("b", 3), buy("c", 1), buy("d", 4), hit("e", micros(days=5))]
