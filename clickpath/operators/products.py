@@ -11,6 +11,7 @@ from clickpath.operators.identity import resolve_identity
 from clickpath.operators.staging import PURCHASE
 
 VIEW, CART = "view_item", "add_to_cart"
+RULES_PER_BLOCK = 10
 
 
 def product_performance(raw: DataFrame) -> DataFrame:
@@ -44,18 +45,35 @@ def category_rules(raw: DataFrame, min_count: int = 5, min_lift: float = 1.0) ->
     return rules.withColumnsRenamed({c: c.replace("item_", "category_") for c in rules.columns})
 
 
+def offer_candidates(owned: DataFrame, rules: DataFrame, top_k: int = 5) -> DataFrame:
+    """(global_user_id, owned, item_name, confidence) of all rules that can give one of a customer's best `top_k` offers.
+
+    `owned` has each customer's products once. A customer of n products needs the first `top_k` + n - 1 rules of each
+    product: what stands before an offer there is an offer at least as good, or one of the other n - 1 products. Rules are
+    met in blocks of a few places, so a customer meets no more of them than that, however many a product has.
+    """
+    both_ways = F.array(
+        F.struct(F.col("item_a").alias("owned"), F.col("item_b").alias("item_name"),
+                 F.col("confidence_a_to_b").alias("confidence")),
+        F.struct(F.col("item_b").alias("owned"), F.col("item_a").alias("item_name"),
+                 F.col("confidence_b_to_a").alias("confidence")))
+    block = lambda place: F.floor((place - 1) / RULES_PER_BLOCK)
+    place = F.row_number().over(Window.partitionBy("owned").orderBy(F.col("confidence").desc(), "item_name"))
+    ranked = rules.select(F.inline(both_ways)).withColumn("place", place).withColumn("block", block(F.col("place")))
+    needed = F.count(F.lit(1)).over(Window.partitionBy("global_user_id")) + (top_k - 1)
+    wanted = (owned.select("global_user_id", "owned", needed.alias("needed"))
+              .withColumn("block", F.explode(F.sequence(F.lit(0).cast("long"), block(F.col("needed"))))))
+    return (wanted.join(ranked, ["owned", "block"]).where(F.col("place") <= F.col("needed"))
+            .select("global_user_id", "owned", "item_name", "confidence"))
+
+
 def cross_sell_offers(raw: DataFrame, identities: DataFrame, rules: DataFrame, top_k: int = 5) -> DataFrame:
     """Up to `top_k` products per customer that are most often bought together with one the customer owns."""
     bought = (raw.where((F.col("event_name") == PURCHASE) & F.col("user_pseudo_id").isNotNull())
               .select(F.col("user_pseudo_id").alias("anonymous_id"), F.explode("items.item_name").alias("owned"))
               .where("owned is not null").distinct())
     owned = resolve_identity(bought, identities).select("global_user_id", "owned").distinct()
-    both_ways = F.array(
-        F.struct(F.col("item_a").alias("owned"), F.col("item_b").alias("item_name"),
-                 F.col("confidence_a_to_b").alias("confidence")),
-        F.struct(F.col("item_b").alias("owned"), F.col("item_a").alias("item_name"),
-                 F.col("confidence_b_to_a").alias("confidence")))
-    offers = (owned.join(rules.select(F.inline(both_ways)), "owned").groupBy("global_user_id", "item_name")
+    offers = (offer_candidates(owned, rules, top_k).groupBy("global_user_id", "item_name")
               .agg(F.min(F.struct((-F.col("confidence")).alias("minus"), "owned")).alias("best"))
               .join(owned.withColumnRenamed("owned", "item_name"), ["global_user_id", "item_name"], "anti"))
     rank = F.row_number().over(Window.partitionBy("global_user_id").orderBy("best.minus", "item_name"))

@@ -1,6 +1,8 @@
 """Reports: equal to SQL on the odd and the small tables, and hand-derived cases on made-up rows."""
 
 import math
+import random
+from itertools import combinations
 
 import pytest
 
@@ -54,6 +56,26 @@ def test_offers_leave_out_owned_products(spark):
     assert sorted(map(tuple, offers.collect())) == [("a", 1, "C", "A", 0.7), ("a", 2, "B", "A", 0.5), ("b", 1, "C", "A", 0.7)]
 
 
+def test_offers_meet_few_of_many_rules(spark):
+    rng = random.Random(3)
+    names = [f"p{n:02}" for n in range(60)]
+    confidence = {pair: (rng.randint(1, 9) / 10, rng.randint(1, 9) / 10) for pair in combinations(names, 2)}  # many ties
+    rules = spark.createDataFrame([(a, b, *both) for (a, b), both in confidence.items()],
+                                  "item_a string, item_b string, confidence_a_to_b double, confidence_b_to_a double")
+    owned = {f"c{n}": sorted(rng.sample(names, n)) for n in (1, 2, 3, 8, 30, 58, 60)}
+    raw = raw_frame(spark, [hit(c, micros(0), "purchase", items=[(x, x, 1.0) for x in has]) for c, has in owned.items()])
+    found = products.cross_sell_offers(raw, identity.stitch_identities(staging.stage_events(raw)), rules)
+    towards = lambda x, y: confidence[x, y][0] if x < y else confidence[y, x][1]
+    expected = []
+    for customer, has in owned.items():
+        best = sorted(min((-towards(x, y), y, x) for x in has) for y in names if y not in has)
+        expected += [(customer, n + 1, y, x, -minus) for n, (minus, y, x) in enumerate(best[:5])]
+    assert sorted(map(tuple, found.collect())) == sorted(expected)
+    rows = spark.createDataFrame([(c, x) for c, has in owned.items() for x in has], "global_user_id string, owned string")
+    met = {r.global_user_id: r["count"] for r in products.offer_candidates(rows, rules).groupBy("global_user_id").count().collect()}
+    assert (met["c1"], met["c2"], met["c3"]) == (5, 12, 21)  # of 59 rules for each product
+
+
 def test_overview_is_the_same_when_run_again(spark, small_dir, scratch):
     first, second = (reports.executive_overview(spark, small_dir, root=scratch).collect() for _ in range(2))
     assert first == second and len(first) == 1
