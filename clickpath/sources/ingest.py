@@ -27,6 +27,7 @@ from clickpath.sources.events import RAW_EVENT_SCHEMA
 
 # Validation rules in the order they are checked; a row gets the first it fails.
 RULES = ["missing_device", "missing_name", "bad_date", "negative_revenue", "purchase_without_transaction"]
+EVENTS_PER_TASK = 250_000
 DAY_SCHEMA = "event_date string, n_rows long, id_sum decimal(30,0)"
 
 
@@ -116,11 +117,14 @@ class EventMerge:
         if any(d is None for d in batch_days):
             same_days = same_days | F.col("event_date").isNull()
         known_ids = stored.where(same_days).select(F.col("event_id").alias("_known_id"))
-        new_rows = (raw.where(same_days).dropDuplicates(["event_id"])
+        # Whole events are sorted to find copies and to write them by day, so tasks get a fixed number of them.
+        tasks = -(-sum(r["n_rows"] for r in pending) // EVENTS_PER_TASK)
+        new_rows = (raw.where(same_days).repartition(tasks, "event_id").dropDuplicates(["event_id"])
                     .join(known_ids, F.col("event_id").eqNullSafe(F.col("_known_id")), "left_anti"))
         run_id = store.new_run_id()
-        # One file per day, or a few for a very large one.
-        store.write_version(new_rows.hint("rebalance", "event_date"), self.table, run_id, partition_by=["event_date"])
+        # One or two files per day, or a few for a very large one.
+        by_day = new_rows.repartitionByRange(tasks, "event_date", "event_id")
+        store.write_version(by_day, self.table, run_id, partition_by=["event_date"])
         store.write_version(self.spark.createDataFrame(pending, DAY_SCHEMA), self.log, run_id)
         return len(batch_days)
 

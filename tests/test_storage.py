@@ -98,6 +98,17 @@ def test_incremental_merge_rerun_and_restart(spark, scratch, odd_dir):
     assert stored.select("event_id").distinct().count() == stored.count()
 
 
+def test_merge_tasks_get_a_fixed_number_of_events(spark, scratch, monkeypatch):
+    monkeypatch.setattr(ingest, "EVENTS_PER_TASK", 50)
+    rows = [hit("a", micros(n), event_id=n, event_date="20240101" if n % 4 else None) for n in range(400)]
+    merge = ingest.EventMerge(spark, scratch)
+    assert merge.merge_by_day(raw_frame(spark, rows + rows[:100])) == 2
+    stored = merge.stored()
+    assert sorted(r.event_id for r in stored.select("event_id").collect()) == list(range(400))
+    files = [r["count"] for r in stored.groupBy(F.input_file_name()).count().collect()]
+    assert len(files) >= 8 and max(files) <= 100  # ten tasks
+
+
 def test_merge_takes_late_events_of_merged_days_and_of_no_day(spark, scratch, small_dir):
     rows = jobs.Pipeline(spark, small_dir).raw.dropDuplicates(["event_id"]).orderBy("event_id").limit(6).collect()
     schema = jobs.Pipeline(spark, small_dir).raw.schema
